@@ -92,10 +92,26 @@ def parse_records(records: DataFrame, value: str = "value", text: Column | None
     only tested for null.  All input columns are kept.
     """
     decoded = text if text is not None else decode_value(F.col(value))
-    parsed = records.withColumn(TEXT, decoded).withColumn(FRAME, parse_envelope(F.col(TEXT)))
+    with_text = records.withColumn(TEXT, decoded)
+    # The parse runs inside a one-row generator: its output is a new column
+    # that the optimizer cannot inline into later filters or projections, so
+    # each payload is parsed exactly once whatever the query does next.
+    parsed = with_text.select(
+        "*", F.inline(F.array(F.struct(parse_envelope(F.col(TEXT)).alias(FRAME))))
+    )
     return parsed.withColumn(ROUTE, route_of(F.col(value), F.col(TEXT), F.col(FRAME)))
 
 
+def only_routes(routed: DataFrame, *routes: str) -> DataFrame:
+    """Rows of ``routed`` whose route is one of ``routes``.
+
+    The route expression is evaluated once per row, in a generator, rather
+    than repeated in a pushed-down filter and again in the projection.
+    """
+    keep = F.when(F.col(ROUTE).isin(*routes), F.array(F.lit(True)))
+    return routed.select("*", F.explode(keep).alias("_on_route")).drop("_on_route")
+
+
 def route_records(records: DataFrame) -> DataFrame:
     """Each record's identity and route: ``topic, partition, offset, route``.
 

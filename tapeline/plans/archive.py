@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.routing import FRAME, ROUTE, parse_records
+from tapeline.operators.routing import FRAME, ROUTE, only_routes, parse_records
 from tapeline.operators.sequences import previous_in_order
 from tapeline.schemas import RECORD_ID, ROUTE_TRADE
 from tapeline.sources.tables import load_records
@@ -131,7 +131,7 @@ def payload_size_stats(records: DataFrame) -> DataFrame:
 
 
 def _trade_frames(records: DataFrame) -> DataFrame:
-    return parse_records(records).where(F.col(ROUTE) == ROUTE_TRADE)
+    return only_routes(parse_records(records), ROUTE_TRADE)
 
 
 def frame_trade_histogram(records: DataFrame) -> DataFrame:

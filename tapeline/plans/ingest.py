@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.payloads import utc_wall_clock
-from tapeline.operators.routing import FRAME, ROUTE, parse_records
+from tapeline.operators.routing import FRAME, ROUTE, only_routes, parse_records
 from tapeline.operators.trades import (
     distinct_trades,
     flatten_trades,
@@ -64,7 +64,7 @@ def watched_trades_of(spark: SparkSession, records: DataFrame, watchlist) -> Dat
 
 def quarantine_of(routed: DataFrame) -> DataFrame:
     """Records that cannot become trades and need a look, once each, with their route."""
-    bad = routed.where(F.col(ROUTE).isin(*QUARANTINE_ROUTES))
+    bad = only_routes(routed, *QUARANTINE_ROUTES)
     return bad.select(*QUARANTINE_COLUMNS).distinct()
 
 

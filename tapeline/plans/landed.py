@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.routing import ROUTE, TEXT, parse_records
+from tapeline.operators.routing import ROUTE, TEXT, only_routes, parse_records
 from tapeline.operators.trades import flatten_trades, typed_trades, validate_trades
 from tapeline.schemas import ROUTE_FOREIGN, ROUTE_MALFORMED, ROUTE_MISSING_DATA
 from tapeline.session import join_path, new_work_dir
@@ -45,7 +45,7 @@ def line_trades(routed: DataFrame) -> DataFrame:
 
 def line_quarantine(routed: DataFrame) -> DataFrame:
     """Lines routed malformed, foreign or missing_data, with their route."""
-    bad = routed.where(F.col(ROUTE).isin(*LANDED_QUARANTINE_ROUTES))
+    bad = only_routes(routed, *LANDED_QUARANTINE_ROUTES)
     return bad.select(*LINE_ID, F.col("value"), ROUTE)
 
 

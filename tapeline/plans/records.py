@@ -17,7 +17,7 @@ from tapeline.functions.payloads import (
     string_list,
     variant_string,
 )
-from tapeline.operators.routing import FRAME, ROUTE, TEXT, parse_records
+from tapeline.operators.routing import FRAME, ROUTE, TEXT, only_routes, parse_records
 from tapeline.operators.trades import flatten_trades, validate_trades
 from tapeline.plans.ingest import quarantine_of
 from tapeline.schemas import (
@@ -73,7 +73,7 @@ def envelopes(records: DataFrame) -> DataFrame:
 
 def trade_arrays(records: DataFrame) -> DataFrame:
     """One row per trade frame with each trade field as an array in frame order."""
-    routed = parse_records(records).where(F.col(ROUTE) == ROUTE_TRADE)
+    routed = only_routes(parse_records(records), ROUTE_TRADE)
     data = F.col(f"{FRAME}.data")
     return routed.select(
         *RECORD_ID,
@@ -103,7 +103,7 @@ def bare_trades(records: DataFrame) -> DataFrame:
     A foreign record qualifies when its JSON object has any of ``c, p, s, t,
     v`` at top level.  Fields are taken by name, no validation applied.
     """
-    routed = parse_records(records).where(F.col(ROUTE) == ROUTE_FOREIGN)
+    routed = only_routes(parse_records(records), ROUTE_FOREIGN)
     bare = routed.where(_has_any_field(F.col(TEXT), _TRADE_FIELDS)).select(
         *RECORD_ID, parse_bare_trade(F.col(TEXT)).alias("_trade")
     )
@@ -125,7 +125,7 @@ def foreign_records(records: DataFrame) -> DataFrame:
     ad-hoc fields; single-quoted records are malformed and never reach here.
     """
     schema = ", ".join(f"`{n}` string" for n in ADHOC_FIELDS)
-    routed = parse_records(records).where(F.col(ROUTE) == ROUTE_FOREIGN)
+    routed = only_routes(parse_records(records), ROUTE_FOREIGN)
     adhoc = routed.where(_has_any_field(F.col(TEXT), ADHOC_FIELDS))
     parsed = F.from_json(F.col(TEXT), f"struct<{schema}>")
     return adhoc.select(

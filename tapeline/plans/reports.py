@@ -29,7 +29,10 @@ BACKFILL_TOPIC = "md.trades.backfill"
 # Order of trades within a symbol: trade time, then identity (topic by code point).
 TRADE_ORDER = ["event_time", "topic", "partition", "offset", "pos"]
 
-_MINUTE = F.expr("INTERVAL 1 MINUTE")
+
+
+def _one_minute() -> F.Column:
+    return F.expr("INTERVAL 1 MINUTE")
 
 
 def _order_key() -> F.Column:
@@ -73,9 +76,9 @@ def filled_minute_bars(bars: DataFrame) -> DataFrame:
     runs over bars (one per minute), not trades.
     """
     nxt = F.lead("minute").over(Window.partitionBy("symbol").orderBy("minute"))
-    with_next = bars.withColumn("_last", F.coalesce(nxt - _MINUTE, F.col("minute")))
+    with_next = bars.withColumn("_last", F.coalesce(nxt - _one_minute(), F.col("minute")))
     expanded = with_next.select(
-        "*", F.posexplode(F.sequence(F.col("minute"), F.col("_last"), _MINUTE)).alias("_k", "_minute")
+        "*", F.posexplode(F.sequence(F.col("minute"), F.col("_last"), _one_minute())).alias("_k", "_minute")
     )
     quiet = F.col("_k") > 0
     close = F.col("close")

@@ -33,19 +33,38 @@ def read_archive(
     streaming: bool = False,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Read archived records (files with the record schema) as a table or a stream.
 
     The fixed record schema is applied on read; extra columns in the files are
     ignored.  ``options`` go to the reader, e.g. ``maxFilesPerTrigger`` to
-    bound the size of each micro-batch.
+    bound the size of each micro-batch.  A table read is spread over at
+    least ``min_partitions`` tasks (see ``spread``).
     """
     base = spark.readStream if streaming else spark.read
     reader = base.format(fmt).schema(RECORD_SCHEMA)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     reader, target = _file_reader(reader, path, streaming)
-    return reader.load(target).select(*RECORD_COLUMNS)
+    records = reader.load(target).select(*RECORD_COLUMNS)
+    return records if streaming else spread(records, min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    Parsing payloads is the CPU-heavy step and runs in the scan's tasks.  A
+    few large, unsplittable files (one row group each) would leave most cores
+    idle, so such a scan is spread round-robin first, like Kafka's
+    ``minPartitions``.  A large input already has more splits than cores and
+    is returned unchanged, without a shuffle.  The default is the cluster's
+    default parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_kafka(

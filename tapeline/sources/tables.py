@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.sources.records import read_archive
+from tapeline.sources.records import read_archive, spread
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -14,9 +14,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def load_table(spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``, spread over at least ``min_partitions`` tasks."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)), min_partitions)
 
 
 def load_records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
@@ -25,5 +25,5 @@ def load_records(spark: SparkSession, tables_dir: str, streaming: bool = False)
 
 
 def load_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The watchlist table of ``tables_dir``."""
-    return load_table(spark, tables_dir, "watchlist")
+    """The watchlist table of ``tables_dir``, read as it is: it is small and only broadcast."""
+    return spark.read.parquet(table_path(tables_dir, "watchlist"))
