@@ -132,3 +132,39 @@ def flat_trades(records):
             continue
         for pos, e in enumerate(trades_of(decode(r["value"]))):
             yield r["topic"], r["partition"], r["offset"], pos, e
+
+
+def valid_trades(records) -> dict[tuple, dict]:
+    """Distinct valid trades keyed by (topic, partition, offset, pos)."""
+    out: dict[tuple, dict] = {}
+    for r in records:
+        if route_value(r["value"]) != "trade":
+            continue
+        for pos, e in enumerate(trades_of(decode(r["value"]))):
+            if reject_reason(e) is not None:
+                continue
+            key = (r["topic"], r["partition"], r["offset"], pos)
+            out[key] = {
+                "topic": r["topic"],
+                "partition": r["partition"],
+                "offset": r["offset"],
+                "pos": pos,
+                "symbol": e["s"],
+                "price": float(e["p"]),
+                "volume": float(e["v"]),
+                "t": e["t"],
+                "conditions": e.get("c"),
+                "record_time": r["timestamp"],
+            }
+    return out
+
+
+def watched(trades: dict[tuple, dict], watchlist) -> dict[tuple, dict]:
+    """Trades whose symbol equals a non-null watchlist symbol exactly."""
+    symbols = {w["symbol"] for w in watchlist if w["symbol"] is not None}
+    return {k: v for k, v in trades.items() if v["symbol"] in symbols}
+
+
+def order_key(tr: dict) -> tuple:
+    """Trade order within a symbol: time, then identity."""
+    return (tr["t"], tr["topic"], tr["partition"], tr["offset"], tr["pos"])
