@@ -57,4 +57,4 @@ def watchlist_filter(
     a streaming ``trades`` frame too (stream-static semi join).
     """
     symbols = broadcast_if_small(watchlist_symbols(spark, watchlist), max_broadcast_rows)
-    return trades.join(symbols, on="symbol", how="left_semi")
+    return trades.join(symbols, on="symbol", how="left_semi").select(*trades.columns)

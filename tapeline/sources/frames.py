@@ -19,19 +19,31 @@ def frame_scan(
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Landed feed lines as ``file_name, value``; ``file_name`` is the source file's URI.
-
-    Lines are kept byte for byte without their line break, blank ones included.
-    For a stream, ``max_files_per_trigger`` bounds each micro-batch.
+    """Landed feed lines as ``file_name, line_no, value``.
+
+    ``file_name`` is the source file's URI and ``line_no`` the 1-based line
+    number.  Lines are kept exactly, blank ones included, without their line
+    break (``\n``, or ``\r\n``).  Each file is read whole and split in its
+    task, which is what gives line numbers; landing files are rotated at a few
+    thousand lines, so a file is a small unit of work.  For a stream,
+    ``max_files_per_trigger`` bounds each micro-batch and new files are picked
+    up as they land.
     """
-    if streaming:
-        reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = reader.load(path)
-    else:
-        df = spark.read.format("text").option("recursiveFileLookup", "true").load(path)
-    return df.select(F.input_file_name().alias("file_name"), F.col("value"))
+    base = spark.readStream if streaming else spark.read
+    reader = base.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("_content"))
+    content = F.col("_content")
+    parts = F.split(content, "\n", -1)
+    lines = F.when(content.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    exploded = files.select("file_name", F.posexplode(lines).alias("_index", "_line"))
+    line = F.col("_line")
+    return exploded.select(
+        "file_name",
+        (F.col("_index") + 1).cast("int").alias("line_no"),
+        F.when(line.endswith("\r"), F.expr("substring(_line, 1, length(_line) - 1)")).otherwise(line).alias("value"),
+    )
 
 
 def strip_bom(text: Column | str) -> Column:
