@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 _BUCKET = "_bucket"
 _IN_BUCKET = "_prev_in_bucket"
 _FROM_BUCKET = "_prev_from_bucket"
-_LAST = "_bucket_last"
 _FIRST = "_first_in_bucket"
+_IS_LAST = "_last_in_bucket"
 
 
 def previous_in_order(
@@ -32,6 +32,7 @@ def previous_in_order(
     value: str,
     bucket: Column,
     out: str,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the row just before each row within its key.
 
@@ -40,24 +41,32 @@ def previous_in_order(
     non-decreasing function of that order, e.g. ``floor(offset / 1e6)``; rows
     with equal order keys must share a bucket.  The first row of each key gets
     null.
+
+    The rows are read twice (the lag and the per-bucket carry), so with
+    ``materialize`` the input is first written to the cluster's checkpoint
+    folder: whatever produced it (a parse, a de-duplication) runs once, and a
+    lost executor re-reads the checkpoint instead of recomputing it.
     """
+    if materialize:
+        df = df.checkpoint()
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
-    with_bucket = df.withColumn(_BUCKET, bucket)
     in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
-    lagged = with_bucket.withColumn(_IN_BUCKET, F.lag(value).over(in_bucket)).withColumn(
-        _FIRST, F.row_number().over(in_bucket) == 1
-    )
-
-    last_per_bucket = with_bucket.groupBy(*keys, _BUCKET).agg(
-        F.max_by(F.col(value), F.struct(*order_cols)).alias(_LAST)
+    lagged = (
+        df.withColumn(_BUCKET, bucket)
+        .withColumn(_IN_BUCKET, F.lag(value).over(in_bucket))
+        .withColumn(_FIRST, F.row_number().over(in_bucket) == 1)
+        .withColumn(_IS_LAST, F.lead(F.lit(1)).over(in_bucket).isNull())
     )
+    # The carry comes from the same windowed rows, so the data is shuffled
+    # and sorted once; only the last row of each bucket feeds the small
+    # per-key window over buckets.
     across = Window.partitionBy(*keys).orderBy(_BUCKET)
-    carried = last_per_bucket.select(
-        *keys, _BUCKET, F.lag(_LAST).over(across).alias(_FROM_BUCKET)
+    carried = lagged.where(F.col(_IS_LAST)).select(
+        *keys, _BUCKET, F.lag(value).over(across).alias(_FROM_BUCKET)
     )
     joined = lagged.join(carried, on=[*keys, _BUCKET], how="left")
     result = joined.withColumn(
         out, F.when(F.col(_FIRST), F.col(_FROM_BUCKET)).otherwise(F.col(_IN_BUCKET))
     )
-    return result.drop(_BUCKET, _IN_BUCKET, _FROM_BUCKET, _FIRST)
+    return result.drop(_BUCKET, _IN_BUCKET, _FROM_BUCKET, _FIRST, _IS_LAST)
