@@ -40,7 +40,9 @@ def read_archive(
     The fixed record schema is applied on read; extra columns in the files are
     ignored.  ``options`` go to the reader, e.g. ``maxFilesPerTrigger`` to
     bound the size of each micro-batch.  A table read is spread over at
-    least ``min_partitions`` tasks (see ``spread``).
+    least ``min_partitions`` tasks (see ``spread``); a stream is spread to
+    ``min_partitions`` tasks per micro-batch only when it is given, for
+    sources that land few large files.
     """
     base = spark.readStream if streaming else spark.read
     reader = base.format(fmt).schema(RECORD_SCHEMA)
@@ -48,7 +50,10 @@ def read_archive(
         reader = reader.option(k, v)
     reader, target = _file_reader(reader, path, streaming)
     records = reader.load(target).select(*RECORD_COLUMNS)
-    return records if streaming else spread(records, min_partitions)
+    if streaming:
+        # A stream's split count is only known per micro-batch; spread when asked.
+        return records.repartition(min_partitions) if min_partitions else records
+    return spread(records, min_partitions)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -20,8 +20,13 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, min_partitions:
 
 
 def load_records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
-    """The archived feed records of ``tables_dir`` with the fixed record schema."""
-    return read_archive(spark, table_path(tables_dir, "feed_records"), streaming)
+    """The archived feed records of ``tables_dir`` with the fixed record schema.
+
+    The table is one file, so a stream over it is spread over the cluster's
+    default parallelism before parsing.
+    """
+    min_partitions = spark.sparkContext.defaultParallelism if streaming else None
+    return read_archive(spark, table_path(tables_dir, "feed_records"), streaming, min_partitions=min_partitions)
 
 
 def load_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:

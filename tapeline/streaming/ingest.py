@@ -24,10 +24,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.operators.joins import broadcast_if_small
-from tapeline.operators.routing import FRAME, ROUTE, parse_records
+from tapeline.operators.routing import FRAME, ROUTE, only_routes, parse_records
 from tapeline.operators.trades import flatten_trades, trade_rows, typed_trades, validate_trades
 from tapeline.operators.watchlist import MAX_BROADCAST_SYMBOLS, watchlist_symbols
-from tapeline.plans.ingest import quarantine_of, rejects_of
+from tapeline.plans.ingest import QUARANTINE_COLUMNS, REJECT_COLUMNS
 from tapeline.schemas import QUARANTINE_ROUTES, RECORD_ID, ROUTES, TRADE_COLUMNS
 from tapeline.session import join_path, new_work_dir
 from tapeline.sources.tables import load_records, load_watchlist
@@ -76,10 +76,12 @@ class IngestBatchWriter:
             checked = validate_trades(flatten_trades(routed)).persist(StorageLevel.MEMORY_AND_DISK)
             trades = trade_rows(typed_trades(checked).join(self.symbols, "symbol", "left_semi"))
             trades.write.mode("overwrite").parquet(batch_folder(self.table("trades"), batch_id))
-            rejects_of(routed).write.mode("overwrite").parquet(batch_folder(self.table("rejects"), batch_id))
-            quarantine_of(routed).write.mode("overwrite").parquet(
-                batch_folder(self.table("quarantine"), batch_id)
-            )
+            # Records arrive here once each (replays were dropped upstream), so
+            # rejects and quarantine need no de-duplication of their own.
+            rejects = checked.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
+            rejects.write.mode("overwrite").parquet(batch_folder(self.table("rejects"), batch_id))
+            quarantine = only_routes(routed, *QUARANTINE_ROUTES).select(*QUARANTINE_COLUMNS)
+            quarantine.write.mode("overwrite").parquet(batch_folder(self.table("quarantine"), batch_id))
             self._write_metrics(routed, checked, batch_id)
             checked.unpersist()
         finally:
