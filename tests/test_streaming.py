@@ -212,3 +212,34 @@ def test_watermarked_counts_never_exceed_batch_counts(spark, tmp_path, odd_dir,
     }
     assert got
     assert all(n <= exact[k] for k, n in got.items())
+
+
+def test_landed_file_stream_equals_batch(spark, tmp_path, odd_dir):
+    from tapeline.plans import landed
+
+    rows = pq.read_table(os.path.join(odd_dir, "landed_frames.parquet")).to_pylist()
+    files = collections.defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["file_name"], r["line_no"])):
+        files[r["file_name"]].append(r["value"])
+    names = sorted(files)
+    folder = tmp_path / "landing"
+    folder.mkdir()
+
+    def land(subset):
+        for i, name in subset:
+            (folder / f"feed-{i:03d}.jsonl").write_text("\n".join(files[name]) + "\n", encoding="utf-8")
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    half = len(names) // 2
+    land(list(enumerate(names))[:half])
+    run_until_done(landed.landed_ingest_stream(spark, str(folder), out, ck, 1, NOW))
+    land(list(enumerate(names))[half:])
+    run_until_done(landed.landed_ingest_stream(spark, str(folder), out, ck, 1, NOW))
+    got = spark.read.parquet(os.path.join(out, "trades"))
+    # Lines are renumbered within each landed file, so compare per file position.
+    table = spark.read.parquet(os.path.join(odd_dir, "landed_frames.parquet"))
+    expected = landed.line_trades(landed.route_lines(table))
+    assert got.count() == expected.count()
+    key = ["pos", "symbol", "price", "volume", "event_time"]
+    assert got.select(*key).exceptAll(expected.select(*key)).count() == 0
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == landed.line_quarantine(landed.route_lines(table)).count()
