@@ -50,12 +50,16 @@ def records(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def watched_df(spark, odd_dir, records):
-    return ingest.watched_trades_of(spark, records, load_watchlist(spark, odd_dir)).cache()
+    df = ingest.watched_trades_of(spark, records, load_watchlist(spark, odd_dir)).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
 def all_df(records):
-    return ingest.all_trades(records).cache()
+    df = ingest.all_trades(records).cache()
+    yield df
+    df.unpersist()
 
 
 def test_watched_trades_rows(watched_df, watched_valid):

@@ -65,6 +65,8 @@ def test_ingest_rerun_leaves_tables_unchanged(spark, tmp_path, odd_dir):
 
 
 def _plan(df) -> str:
+    """Physical plan text; cached frames of other tests are dropped first so they cannot stand in."""
+    df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
