@@ -10,6 +10,8 @@ per-partition table, broadcast only after its size is checked.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,23 @@ def scan_from(records: DataFrame, starts: DataFrame, max_broadcast_rows: int = M
     return kept.select(*RECORD_COLUMNS)
 
 
+def kafka_starting_offsets(starts: DataFrame, max_partitions: int = 100_000) -> str:
+    """Kafka ``startingOffsets`` JSON for the start offsets of ``group_start_offsets``.
+
+    Kafka's reader takes per-partition positions as one option string on the
+    driver, so the partitions are counted against ``max_partitions`` before
+    they are gathered.  Partitions the group never committed on are left out
+    and start from the earliest offset.
+    """
+    rows = starts.select("topic", "partition", "start_offset").limit(max_partitions + 1).collect()
+    if len(rows) > max_partitions:
+        raise ValueError(f"more than {max_partitions} partitions; read the archive form with scan_from instead")
+    positions: dict[str, dict[str, int]] = {}
+    for r in rows:
+        positions.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start_offset"])
+    return json.dumps(positions, sort_keys=True)
+
+
 # Query entry points: each takes the folder of input tables.
 
 

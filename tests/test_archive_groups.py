@@ -190,3 +190,15 @@ def test_landed_routes_and_trades(spark, odd_dir):
     routed = landed.route_lines(table)
     got_trades = {(r.file_name, r.line_no, r.pos, r.symbol, r.price) for r in landed.line_trades(routed).collect()}
     assert got_trades == exp
+
+
+def test_kafka_starting_offsets_from_commits(spark, odd_dir):
+    import json
+
+    commits = read_rows(odd_dir, "group_offsets")
+    starts = {(k[1], k[2]): c["committed_offset"] for k, c in _latest(commits).items() if k[0] == "ingest-spark"}
+    table = load_table(spark, odd_dir, "group_offsets")
+    doc = json.loads(groups.kafka_starting_offsets(groups.group_start_offsets(table, "ingest-spark")))
+    assert {(t, int(p)): o for t, parts in doc.items() for p, o in parts.items()} == starts
+    with pytest.raises(ValueError):
+        groups.kafka_starting_offsets(groups.group_start_offsets(table, "ingest-spark"), max_partitions=1)

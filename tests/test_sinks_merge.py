@@ -99,3 +99,12 @@ def test_spread_only_when_under_split(spark, odd_dir):
     from tapeline.sources.records import spread
 
     assert spread(big).rdd.getNumPartitions() == 64
+
+
+def test_price_jumps_shuffle_trades_by_symbol_and_second(spark, odd_dir):
+    from tapeline.plans import reports
+
+    plan = _plan(reports.price_jumps_query(spark, odd_dir))
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(" in line]
+    # Trades move to tasks by (symbol, second); only per-bucket summaries go by symbol alone.
+    assert any("symbol" in e and "_bucket" in e for e in exchanges)
