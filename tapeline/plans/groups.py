@@ -86,6 +86,22 @@ def scan_from(records: DataFrame, starts: DataFrame, max_broadcast_rows: int = M
     return kept.select(*RECORD_COLUMNS)
 
 
+def scan_from_position(records: DataFrame, start: str | DataFrame) -> DataFrame:
+    """Records from ``earliest`` (everything), ``latest`` (nothing stored yet) or per-partition starts.
+
+    ``latest`` starts one past each partition's last stored offset, so a
+    reader started there sees only records added later.
+    """
+    if isinstance(start, DataFrame):
+        return scan_from(records, start)
+    if start == "earliest":
+        return records.select(*RECORD_COLUMNS)
+    if start == "latest":
+        ends = log_end_offsets(records).withColumnRenamed("log_end_offset", "start_offset")
+        return scan_from(records, ends)
+    raise ValueError(f"start must be 'earliest', 'latest' or a frame of start offsets, not {start!r}")
+
+
 def kafka_starting_offsets(starts: DataFrame, max_partitions: int = 100_000) -> str:
     """Kafka ``startingOffsets`` JSON for the start offsets of ``group_start_offsets``.
 

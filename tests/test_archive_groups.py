@@ -202,3 +202,10 @@ def test_kafka_starting_offsets_from_commits(spark, odd_dir):
     assert {(t, int(p)): o for t, parts in doc.items() for p, o in parts.items()} == starts
     with pytest.raises(ValueError):
         groups.kafka_starting_offsets(groups.group_start_offsets(table, "ingest-spark"), max_partitions=1)
+
+
+def test_scan_from_earliest_and_latest(records, odd_records):
+    assert groups.scan_from_position(records, "earliest").count() == len(odd_records)
+    assert groups.scan_from_position(records, "latest").count() == 0
+    with pytest.raises(ValueError):
+        groups.scan_from_position(records, "middle")

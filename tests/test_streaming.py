@@ -243,3 +243,42 @@ def test_landed_file_stream_equals_batch(spark, tmp_path, odd_dir):
     key = ["pos", "symbol", "price", "volume", "event_time"]
     assert got.select(*key).exceptAll(expected.select(*key)).count() == 0
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == landed.line_quarantine(landed.route_lines(table)).count()
+
+
+def test_tee_sink_replayed_batch_leaves_each_row_once(spark, tmp_path):
+    from tapeline.sinks.writers import tee_sink, write_records
+
+    # Made-up lines; the second destination fails on its first delivery, then works.
+    src = tmp_path / "lines"
+    spark.createDataFrame([(f"line {i}",) for i in range(50)], "value string").write.parquet(str(src / "a"))
+    first = {"format": "parquet", "path": str(tmp_path / "first")}
+    second = {"format": "parquet", "path": str(tmp_path / "second")}
+    flag = tmp_path / "failed-once"
+
+    def flaky(batch, batch_id):
+        if not flag.exists():
+            flag.write_text("x")
+            raise RuntimeError("delivery refused")
+        write_records(batch, second, batch_id)
+
+    def start():
+        stream = spark.readStream.schema("value string").parquet(str(src / "a"))
+        handlers = [lambda b, i: write_records(b, first, i), flaky]
+        return tee_sink(stream, handlers, str(tmp_path / "ck"), NOW)
+
+    with pytest.raises(Exception):
+        run_until_done(start())
+    run_until_done(start())
+    for sink in (first, second):
+        rows = [r.value for r in spark.read.parquet(sink["path"]).collect()]
+        assert sorted(rows) == sorted(f"line {i}" for i in range(50))
+
+
+def test_console_prints_twenty_truncated_rows(spark, capsys):
+    from tapeline.sinks.writers import console_sink
+
+    df = spark.createDataFrame([("x" * 40, i) for i in range(30)], "text string, n int")
+    console_sink(df)
+    out = capsys.readouterr().out
+    assert "only showing top 20 rows" in out
+    assert "x" * 40 not in out and "x" * 17 + "..." in out
