@@ -15,7 +15,7 @@ from tapeline.operators.trades import flatten_trades, typed_trades, validate_tra
 from tapeline.schemas import ROUTE_FOREIGN, ROUTE_MALFORMED, ROUTE_MISSING_DATA
 from tapeline.session import join_path, new_work_dir
 from tapeline.sources.frames import frame_scan, strip_bom
-from tapeline.sources.tables import load_table
+from tapeline.sources.tables import load_lines
 
 LINE_ID = ["file_name", "line_no"]
 LANDED_QUARANTINE_ROUTES = [ROUTE_MALFORMED, ROUTE_FOREIGN, ROUTE_MISSING_DATA]
@@ -110,11 +110,11 @@ def landed_ingest_stream(
 def landed_frame_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed feed lines; returns the written trades table."""
     trades_path, _ = run_landed_ingest(
-        load_table(spark, tables_dir, "landed_frames"), new_work_dir(spark, "landed_frame_ingest")
+        load_lines(spark, tables_dir), new_work_dir(spark, "landed_frame_ingest")
     )
     return spark.read.parquet(trades_path)
 
 
 def landed_route_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and files per route in the landed feed files."""
-    return landed_route_counts(load_table(spark, tables_dir, "landed_frames"))
+    return landed_route_counts(load_lines(spark, tables_dir))

@@ -14,9 +14,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``, spread over at least ``min_partitions`` tasks."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)), min_partitions)
+def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``."""
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
+def load_lines(spark: SparkSession, tables_dir: str, min_partitions: int | None = None) -> DataFrame:
+    """The landed feed lines of ``tables_dir``, spread over at least ``min_partitions`` tasks for parsing."""
+    return spread(load_table(spark, tables_dir, "landed_frames"), min_partitions)
 
 
 def load_records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
