@@ -108,3 +108,22 @@ def test_price_jumps_shuffle_trades_by_symbol_and_second(spark, odd_dir):
     exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(" in line]
     # Trades move to tasks by (symbol, second); only per-bucket summaries go by symbol alone.
     assert any("symbol" in e and "_bucket" in e for e in exchanges)
+
+
+def test_one_pass_ingest_tables_equal_their_separate_forms(spark, tmp_path, odd_dir):
+    from tapeline.operators.routing import parse_records
+
+    records, watchlist = load_records(spark, odd_dir), load_watchlist(spark, odd_dir)
+    out_dir = str(tmp_path / "ingest")
+    ingest.run_trade_ingest(spark, records, watchlist, out_dir)
+    routed = parse_records(records)
+    separate = {
+        "trades": ingest.watched_trades_of(spark, records, watchlist),
+        "rejects": ingest.rejects_of(routed),
+        "quarantine": ingest.quarantine_of(routed),
+    }
+    for name, expected in separate.items():
+        got = ingest.read_ingest_table(spark, out_dir, name)
+        assert got.columns == expected.columns, name
+        assert got.count() == expected.count(), name
+        assert got.exceptAll(expected).count() == 0, name
