@@ -20,6 +20,8 @@ STATEMENTS = {
     "validate_trades": "validate_trades",
     "millis_to_timestamp": "millis_to_timestamp",
     "project_trade_arrays": "project_trade_arrays",
+    "parse_envelope": "parse_envelope",
+    "expand_struct": "parse_envelope",
     "parse_trade": "parse_trade",
     "foreign_record_extract": "foreign_record_extract",
     "record_quarantine": "record_quarantine",

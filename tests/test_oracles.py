@@ -17,6 +17,8 @@ FUNCTIONS = {
     "validate_trades": "tapeline.plans.records:validate_trades_query",
     "millis_to_timestamp": "tapeline.plans.records:millis_to_timestamp_query",
     "project_trade_arrays": "tapeline.plans.records:project_trade_arrays_query",
+    "parse_envelope": "tapeline.plans.records:parse_envelope_query",
+    "expand_struct": "tapeline.plans.publish:expand_struct_query",
     "parse_trade": "tapeline.plans.records:parse_trade_query",
     "foreign_record_extract": "tapeline.plans.records:foreign_record_extract_query",
     "record_quarantine": "tapeline.plans.records:record_quarantine_query",
