@@ -1,8 +1,10 @@
 """DuckDB statements of what the queries return, used to test the Spark jobs.
 
-Each statement runs over views named after the input tables.  The shared
-prelude ``sql/feed_views.sql`` states the routing and validation rules once;
-each query's own file holds the final SELECT over it.  Approximate queries
+Each statement runs over views named after the input tables.  The routing
+and validation rules are stated once, in ``sql/frame_routing.sql``, after
+the text of each record (``record_text.sql``) or landed line
+(``line_text.sql``); ``trade_views.sql`` adds the distinct valid and watched
+trades.  Each query's own file holds the final SELECT.  Approximate queries
 (quantiles, distinct-count sketches) and queries whose bytes are not fixed
 (JSON spelling, console text) have no statement.
 """
@@ -68,8 +70,13 @@ STATEMENTS = {
     "topic_publish": "frame_relay",
     "tee_sink": "frame_relay",
     "delivery_audit": "delivery_audit",
+    "landed_route_counts": "landed_route_counts",
+    "landed_frame_ingest": "landed_frame_ingest",
 }
 
+# Queries over landed lines rather than stored records.
+LINE_QUERIES = {"landed_route_counts", "landed_frame_ingest"}
+
 
 @cache
 def _read(stem: str) -> str:
@@ -77,8 +84,12 @@ def _read(stem: str) -> str:
 
 
 def statement(query: str) -> str:
-    """Full DuckDB statement for ``query``: the shared prelude, then the query's SELECT."""
-    return _read("feed_views") + "\n" + _read(STATEMENTS[query])
+    """Full DuckDB statement for ``query``: text, routing and trade views, then the query's SELECT."""
+    if query in LINE_QUERIES:
+        parts = ["line_text", "frame_routing"]
+    else:
+        parts = ["record_text", "frame_routing", "trade_views"]
+    return "\n".join(_read(p) for p in parts) + "\n" + _read(STATEMENTS[query])
 
 
 def oracle_queries() -> dict[str, str]:

@@ -1,11 +1,4 @@
--- Routed records, flattened and checked trades, distinct valid trades and
--- watched trades, over the views feed_records and watchlist (DuckDB).
-WITH
-rec AS (
-    SELECT key, value, topic, "partition", "offset", "timestamp", timestampType,
-           CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS text
-    FROM feed_records
-),
+-- Route of each text, its trade elements and their checks, after record_text or line_text.
 obj AS (
     SELECT *,
            CASE WHEN text IS NOT NULL AND json_valid(text) AND json_type(text) = 'OBJECT'
@@ -44,11 +37,11 @@ frames AS (
     SELECT *, json_extract(doc, '$.data[*]') AS elements FROM routed WHERE route = 'trade'
 ),
 flat AS (
-    SELECT topic, "partition", "offset", "timestamp", i::INTEGER AS pos, elements[i + 1] AS e
+    SELECT * EXCLUDE (i, elements), i::INTEGER AS pos, elements[i + 1] AS e
     FROM (SELECT *, unnest(range(len(elements))) AS i FROM frames)
 ),
 checked AS (
-    SELECT topic, "partition", "offset", "timestamp", pos,
+    SELECT * EXCLUDE (e),
            CASE WHEN json_type(e, '$.c') = 'ARRAY' THEN json_extract_string(e, '$.c[*]') END AS c,
            json_extract_string(e, '$.p')::DOUBLE AS p,
            json_extract_string(e, '$.s') AS s,
@@ -67,13 +60,3 @@ validated AS (
         END AS reject_reason
     FROM checked
 ),
-valid AS (
-    SELECT DISTINCT topic, "partition", "offset", pos, s AS symbol, p AS price, v AS volume, t,
-           epoch_ms(t) AT TIME ZONE 'UTC' AS event_time, c AS conditions, "timestamp" AS record_time
-    FROM validated
-    WHERE reject_reason IS NULL
-),
-watched AS (
-    SELECT * FROM valid
-    WHERE symbol IN (SELECT symbol FROM watchlist WHERE symbol IS NOT NULL)
-)

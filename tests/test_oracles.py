@@ -65,6 +65,8 @@ FUNCTIONS = {
     "topic_publish": "tapeline.plans.publish:topic_publish_query",
     "tee_sink": "tapeline.plans.publish:tee_sink_query",
     "delivery_audit": "tapeline.plans.publish:delivery_audit_query",
+    "landed_route_counts": "tapeline.plans.landed:landed_route_counts_query",
+    "landed_frame_ingest": "tapeline.plans.landed:landed_frame_ingest_query",
 }
 
 
