@@ -48,3 +48,41 @@ def test_frames_round_trip(spark, frames):
         assert (r.symbol, r.t) == (e["s"], e["t"])
         assert r.price == float(e["p"]) and r.volume == float(e["v"])
         assert (list(r.conditions) if r.conditions is not None else None) == e["c"]
+
+
+# Made-up payloads: JSON objects over the feed's keys with values of any JSON type.
+scalars = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**64), 2**64), st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=5),
+)
+json_values = st.recursive(
+    scalars,
+    lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.sampled_from("cpstvx"), inner, max_size=3)),
+    max_leaves=8,
+)
+element = st.one_of(json_values, st.dictionaries(st.sampled_from(["c", "p", "s", "t", "v", "x"]), json_values, max_size=6))
+payload = st.dictionaries(
+    st.sampled_from(["type", "data", "x"]),
+    st.one_of(json_values, st.sampled_from(["trade", "ping"]), st.lists(element, max_size=4)),
+    max_size=3,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(payload, min_size=1, max_size=60))
+def test_routes_of_any_object_match_the_plain_rules(spark, payloads):
+    import brute
+
+    texts = [json.dumps(p) for p in payloads]
+    rows = [(None, bytearray(t, "utf-8"), "t", 0, i, None, 0) for i, t in enumerate(texts)]
+    routed = parse_records(spark.createDataFrame(rows, RECORD_SCHEMA))
+    got = {r.offset: r.route for r in routed.select("offset", "route").collect()}
+    assert got == {i: brute.route_text(t) for i, t in enumerate(texts)}
+    reasons = {(r.offset, r.pos): r.reject_reason for r in validate_trades(flatten_trades(routed)).collect()}
+    expected = {
+        (i, pos): brute.reject_reason(e)
+        for i, t in enumerate(texts)
+        if brute.route_text(t) == "trade"
+        for pos, e in enumerate(brute.trades_of(t))
+    }
+    assert reasons == expected
