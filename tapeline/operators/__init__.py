@@ -1,0 +1 @@
+"""DataFrame operators: routing, flattening, validation, watchlists, joins and ordered lookups."""

@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming jobs: ingest, replay removal, live state, consumers and relay."""
