@@ -45,9 +45,10 @@ def previous_in_order(
     The rows are read twice (the lag and the per-bucket carry), so with
     ``materialize`` the input is first written to the cluster's checkpoint
     folder: whatever produced it (a parse, a de-duplication) runs once, and a
-    lost executor re-reads the checkpoint instead of recomputing it.
+    lost executor re-reads the checkpoint instead of recomputing it.  Without
+    a checkpoint folder the input is computed twice, with the same result.
     """
-    if materialize:
+    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
         df = df.checkpoint()
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
