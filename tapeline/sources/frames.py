@@ -7,12 +7,37 @@ the landing folder picks up new files as they arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _BOM = "﻿"
 
 
+def number_lines(lines: DataFrame, file_col: str = "_file", block_col: str = "_block") -> DataFrame:
+    """Number the lines of a line-per-row table read from text files: ``file_name, line_no, value``.
+
+    ``lines`` must come straight from a text scan, with each row's file and
+    the start offset of its input split.  Rows of one split arrive in file
+    order, so a row's number is the count of lines in the file's earlier
+    splits plus its place in its own split.  Only one row per split is
+    aggregated and windowed per file; the lines themselves are never grouped
+    by file, so a large file is read and numbered by many tasks.
+    """
+    with_id = lines.withColumn("_id", F.monotonically_increasing_id())
+    splits = with_id.groupBy(file_col, block_col).agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = with_id.join(starts, [file_col, block_col])
+    line = F.col("value")
+    return numbered.select(
+        F.col(file_col).alias("file_name"),
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"),
+        F.when(line.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(line).alias("value"),
+    )
+
+
 def frame_scan(
     spark: SparkSession,
     path: str,
@@ -23,15 +48,23 @@ def frame_scan(
 
     ``file_name`` is the source file's URI and ``line_no`` the 1-based line
     number.  Lines are kept exactly, blank ones included, without their line
-    break (``\n``, or ``\r\n``).  Each file is read whole and split in its
-    task, which is what gives line numbers; landing files are rotated at a few
-    thousand lines, so a file is a small unit of work.  For a stream,
-    ``max_files_per_trigger`` bounds each micro-batch and new files are picked
-    up as they land.
+    break (``\n``, or ``\r\n``).  A table read splits large files like any
+    text scan and numbers lines with ``number_lines``.  A stream picks up new
+    files as they land (``max_files_per_trigger`` bounds each micro-batch) and
+    reads each landed file whole to number its lines, landing files being a
+    few thousand lines.
     """
-    base = spark.readStream if streaming else spark.read
-    reader = base.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    if streaming and max_files_per_trigger:
+    if not streaming:
+        raw = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(path)
+        return number_lines(
+            raw.select(
+                "value",
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_block_start").alias("_block"),
+            )
+        )
+    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("_content"))
     content = F.col("_content")

@@ -282,3 +282,27 @@ def test_console_prints_twenty_truncated_rows(spark, capsys):
     out = capsys.readouterr().out
     assert "only showing top 20 rows" in out
     assert "x" * 40 not in out and "x" * 17 + "..." in out
+
+
+def test_frame_scan_numbers_lines_across_splits(spark, tmp_path):
+    from tapeline.sources.frames import frame_scan
+
+    # Made-up landing files, cut into many small input splits.
+    expected = {}
+    for f in range(3):
+        lines = [f"line {f}-{i} " + "x" * (i % 37) for i in range(400)] + ["", "\ufeff{}", "last\r"]
+        (tmp_path / f"feed-{f}.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+        expected[f"feed-{f}.jsonl"] = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        scanned = frame_scan(spark, str(tmp_path))
+        assert scanned.select("file_name").distinct().count() == 3
+        got = collections.defaultdict(dict)
+        for r in scanned.collect():
+            got[os.path.basename(r.file_name)][r.line_no] = r.value
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    for name, lines in expected.items():
+        assert [got[name][i + 1] for i in range(len(lines))] == lines
+        assert len(got[name]) == len(lines)
