@@ -4,7 +4,8 @@ Without a table format that offers MERGE, a merge here is an anti join of the
 incoming rows against the keys already stored, followed by an append of the
 rows that are new.  Existing rows are never rewritten, merging the same input
 again adds nothing, and a partial rerun adds only what is missing.  The anti
-join reads only the key columns of the stored table.
+join reads only the key columns of the stored table, and only those inside
+the offset ranges the incoming rows cover.
 
 The appended part is written to its own folder under the table, so a failed
 merge leaves no half-visible data: its folder never got Spark's commit.
@@ -17,7 +18,10 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapeline.operators.joins import broadcast_if_small
+from tapeline.plans.groups import MAX_BROADCAST_PARTITIONS
 from tapeline.plans.ingest import all_trades
 from tapeline.schemas import RECORD_COLUMNS, RECORD_ID, TRADE_COLUMNS, TRADE_ID
 from tapeline.session import join_path, new_work_dir
@@ -31,16 +35,37 @@ def _stored_keys(spark: SparkSession, table: str, key: Sequence[str]) -> DataFra
         return None
 
 
+def _in_incoming_ranges(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored keys inside the offset range each incoming partition covers.
+
+    Keys start with ``(topic, partition, offset)``, so a stored key outside
+    its partition's incoming offset range cannot match.  The ranges hold one
+    row per partition and are broadcast after a size check; the filter then
+    runs in the scan, and only overlapping keys reach the anti join's shuffle.
+    """
+    ranges = incoming.groupBy("topic", "partition").agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
+    )
+    small = broadcast_if_small(ranges, MAX_BROADCAST_PARTITIONS)
+    inside = stored.join(small, ["topic", "partition"]).where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
+    return inside.drop("_lo", "_hi")
+
+
 def merge_into(spark: SparkSession, incoming: DataFrame, table: str, key: Sequence[str]) -> None:
     """Append the rows of ``incoming`` whose key is not yet in ``table``, as one new part.
 
     ``incoming`` must hold one row per key or exact copies only (replays);
-    copies collapse before the append.
+    copies collapse before the append.  ``key`` starts with ``topic,
+    partition, offset``.  The incoming rows are read twice (for their offset
+    ranges and for the append), so they are checkpointed first when the
+    session has a checkpoint folder.
     """
     new_rows = incoming.distinct()
     stored = _stored_keys(spark, table, key)
     if stored is not None:
-        new_rows = new_rows.join(stored, list(key), "left_anti")
+        if spark.sparkContext.getCheckpointDir():
+            new_rows = new_rows.checkpoint()
+        new_rows = new_rows.join(_in_incoming_ranges(stored, new_rows), list(key), "left_anti")
     part = join_path(table, f"part={uuid.uuid4().hex}")
     new_rows.write.mode("errorifexists").parquet(part)
 
