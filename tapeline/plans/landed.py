@@ -14,7 +14,7 @@ from tapeline.operators.routing import ROUTE, TEXT, only_routes, parse_records
 from tapeline.operators.trades import flatten_trades, typed_trades, validate_trades
 from tapeline.schemas import ROUTE_FOREIGN, ROUTE_MALFORMED, ROUTE_MISSING_DATA
 from tapeline.session import join_path, new_work_dir
-from tapeline.sources.frames import frame_scan, strip_bom
+from tapeline.sources.frames import line_stream, number_lines, strip_bom
 from tapeline.sources.tables import load_lines
 
 LINE_ID = ["file_name", "line_no"]
@@ -74,7 +74,7 @@ class LandedBatchWriter:
         self.out_dir = out_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        routed = route_lines(batch).drop(TEXT).persist()
+        routed = route_lines(number_lines(batch)).drop(TEXT).persist()
         try:
             for name, rows in (("trades", line_trades(routed)), ("quarantine", line_quarantine(routed))):
                 rows.write.mode("overwrite").parquet(join_path(self.out_dir, name, f"batch_id={int(batch_id)}"))
@@ -92,12 +92,13 @@ def landed_ingest_stream(
 ):
     """Ingest landed feed files as a stream that picks up new files as they land.
 
-    Lines are read with their file name and line number (``frame_scan``),
-    routed, and written per micro-batch to ``out_dir/trades`` and
+    Lines are read with their file and input split (``line_stream``),
+    numbered within each micro-batch (``number_lines``), routed, and written
+    per micro-batch to ``out_dir/trades`` and
     ``out_dir/quarantine`` under the batch id, so a replayed batch replaces
     its own output.  Returns the running query.
     """
-    lines = frame_scan(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    lines = line_stream(spark, landing, max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(LandedBatchWriter(out_dir)).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)

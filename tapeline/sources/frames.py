@@ -79,6 +79,23 @@ def frame_scan(
     )
 
 
+def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of landed lines with their file and input split, to number per micro-batch.
+
+    Each micro-batch holds whole files, so ``number_lines`` applied to a batch
+    gives the same numbers as a table read, while large files are still
+    split across tasks.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    )
+
+
 def strip_bom(text: Column | str) -> Column:
     """Text without one U+FEFF at its very start, as some files begin with a byte order mark."""
     t = F.col(text) if isinstance(text, str) else text

@@ -9,6 +9,7 @@ copies of a record can fall into different batches.
 from __future__ import annotations
 
 import collections
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -243,6 +244,11 @@ def test_landed_file_stream_equals_batch(spark, tmp_path, odd_dir):
     key = ["pos", "symbol", "price", "volume", "event_time"]
     assert got.select(*key).exceptAll(expected.select(*key)).count() == 0
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == landed.line_quarantine(landed.route_lines(table)).count()
+    written = {f"feed-{i:03d}.jsonl": files[name] for i, name in enumerate(names)}
+    for r in got.collect():
+        text = written[os.path.basename(r.file_name)][r.line_no - 1]
+        element = json.loads(text.lstrip("\ufeff"))["data"][r.pos]
+        assert element["s"] == r.symbol and float(element["p"]) == r.price
 
 
 def test_tee_sink_replayed_batch_leaves_each_row_once(spark, tmp_path):
