@@ -312,3 +312,29 @@ def test_frame_scan_numbers_lines_across_splits(spark, tmp_path):
     for name, lines in expected.items():
         assert [got[name][i + 1] for i in range(len(lines))] == lines
         assert len(got[name]) == len(lines)
+
+
+def test_apply_handler_runs_user_code_per_row_and_per_batch(spark, tmp_path):
+    from tapeline.schemas import RECORD_SCHEMA
+    from tapeline.sinks.writers import apply_handler
+
+    # Made-up records; the handlers leave one marker file per row and one per batch.
+    src = tmp_path / "records"
+    rows = [(None, bytearray(f'{{"type":"ping","n":{i}}}', "utf-8"), "t", 0, i, None, 0) for i in range(25)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(str(src / "a"))
+    marks = tmp_path / "marks"
+    marks.mkdir()
+    folder = str(marks)
+
+    def per_row(row):
+        with open(os.path.join(folder, f"row-{row['offset']}"), "w") as fh:
+            fh.write("x")
+
+    stream = read_archive(spark, str(src / "a"), streaming=True)
+    run_until_done(apply_handler(stream, per_row, str(tmp_path / "ck1"), per_row=True, trigger=NOW))
+    assert sorted(os.listdir(folder)) == sorted(f"row-{i}" for i in range(25))
+
+    seen = []
+    stream = read_archive(spark, str(src / "a"), streaming=True)
+    run_until_done(apply_handler(stream, lambda df, batch_id: seen.append(df.count()), str(tmp_path / "ck2"), trigger=NOW))
+    assert sum(seen) == 25
