@@ -86,3 +86,22 @@ def test_routes_of_any_object_match_the_plain_rules(spark, payloads):
         for pos, e in enumerate(brute.trades_of(t))
     }
     assert reasons == expected
+
+
+# Made-up raw payloads: arbitrary bytes, valid UTF-8 text and near-JSON fragments.
+raw_values = st.one_of(
+    st.binary(max_size=24),
+    st.text(max_size=24).map(lambda t: t.encode("utf-8")),
+    st.sampled_from([b'{"type":"trade","data":[', b"\xef\xbb\xbf{}", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b" \t\r\n"]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(raw_values, min_size=1, max_size=60))
+def test_any_bytes_route_without_failing(spark, values):
+    import brute
+
+    rows = [(None, bytearray(v), "t", 0, i, None, 0) for i, v in enumerate(values)]
+    routed = parse_records(spark.createDataFrame(rows, RECORD_SCHEMA))
+    got = {r.offset: r.route for r in routed.select("offset", "route").collect()}
+    assert got == {i: brute.route_value(v) for i, v in enumerate(values)}
