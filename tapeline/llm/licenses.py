@@ -44,6 +44,11 @@ WINDOW, STEP, BANDS = 12, 6, 4
 ORDERS = [0x0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x14057B7EF767814F]
 
 
+def _once(value: Column) -> Column:
+    """Compute a column here, not anew in every expression that uses it (a generator of one row)."""
+    return F.explode(F.array(value))
+
+
 def _words(text: Column) -> Column:
     separators = r"[\x00-/:-`{-\x7F]+"
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), separators), lambda w: w != "")
@@ -84,13 +89,14 @@ def scan_notices(docs: DataFrame, notices: DataFrame, least_share: float = 0.75)
     short_keys = array(k for r in rows if r.short for k in r["keys"])
     long_keys = array(k for r in rows if not r.short for k in r["keys"])
 
-    hashed = docs.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", _shingles("words").alias("shingles"))
-    proposed = hashed.select(
-        "doc_id",
-        "shingles",
-        F.array_intersect(short_keys, "shingles").alias("short_hits"),
-        F.array_intersect(long_keys, _signatures("shingles", STEP)).alias("long_hits"),
+    hashed = docs.select("doc_id", _once(_words(F.col("text"))).alias("words"))
+    hashed = hashed.select("doc_id", _once(_shingles("words")).alias("shingles"))
+    hits = F.struct(
+        F.array_intersect(short_keys, "shingles").alias("short"),
+        F.array_intersect(long_keys, _signatures("shingles", STEP)).alias("long"),
     )
+    proposed = hashed.select("doc_id", "shingles", _once(hits).alias("hits"))
+    proposed = proposed.select("doc_id", "shingles", F.col("hits.short").alias("short_hits"), F.col("hits.long").alias("long_hits"))
     proposed = proposed.where((F.size("short_hits") > 0) | (F.size("long_hits") > 0))
     checks = []
     for r in rows:
