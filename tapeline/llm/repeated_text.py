@@ -182,7 +182,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 # Of equal runs in one task, one goes on for all. The others are known to repeat.
                 again = np.zeros(len(runs), bool)
                 again[1:] = equal[1:] & (runs["hash"][1:] == runs["hash"][:-1]) & (runs["digest"][1:] == runs["digest"][:-1])
-                shard = (runs["hash"] >> np.uint64(64 - bits)).astype(np.int32) if bits else np.zeros(len(runs), np.int32)
+                # An anchor has the smallest hash of many, so only its last bits are evenly spread.
+                shard = (runs["hash"] & np.uint64((1 << bits) - 1)).astype(np.int32)
                 shard[again] = runs["row"][again] & ((1 << bits) - 1)
                 by_shard = np.argsort(shard, kind="stable")
                 edges = np.searchsorted(shard[by_shard], np.arange((1 << bits) + 1))
