@@ -136,7 +136,7 @@ def utc_day(ts: Column | str) -> Column:
 
 def epoch_millis_floor(ts: Column | str) -> Column:
     """Epoch milliseconds of a timestamp, microseconds truncated toward negative infinity."""
-    return F.floor(F.unix_micros(_col(ts)) / 1000).cast("long")
+    return F.unix_millis(_col(ts))
 
 
 def encode_record(*cols: str) -> Column:

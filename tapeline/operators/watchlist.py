@@ -26,9 +26,9 @@ def load_watchlist_yaml(spark: SparkSession, path: str) -> DataFrame:
     import yaml
 
     with open(path, encoding="utf-8") as fh:
-        doc = yaml.safe_load(fh) or {}
+        doc = yaml.load(fh, Loader=yaml.BaseLoader) or {}  # keeps every entry as it is written
     entries = doc.get("subscriptions") or []
-    return spark.createDataFrame([(str(s),) for s in entries], WATCHLIST_SCHEMA)
+    return spark.createDataFrame([(s,) for s in entries if s], WATCHLIST_SCHEMA)
 
 
 def watchlist_symbols(

@@ -102,20 +102,17 @@ def scan_from_position(records: DataFrame, start: str | DataFrame) -> DataFrame:
     raise ValueError(f"start must be 'earliest', 'latest' or a frame of start offsets, not {start!r}")
 
 
-def kafka_starting_offsets(starts: DataFrame, max_partitions: int = 100_000) -> str:
+def kafka_starting_offsets(starts: DataFrame) -> str:
     """Kafka ``startingOffsets`` JSON for the start offsets of ``group_start_offsets``.
 
-    Kafka's reader takes per-partition positions as one option string on the
-    driver, so the partitions are counted against ``max_partitions`` before
-    they are gathered.  Partitions the group never committed on are left out
-    and start from the earliest offset.
+    Kafka's reader takes the positions as one option string on the driver, with
+    an entry for every partition; ``-2`` stands for the earliest offset, where
+    partitions without a start begin.
     """
-    rows = starts.select("topic", "partition", "start_offset").limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError(f"more than {max_partitions} partitions; read the archive form with scan_from instead")
+    rows = starts.select("topic", "partition", "start_offset").collect()
     positions: dict[str, dict[str, int]] = {}
     for r in rows:
-        positions.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start_offset"])
+        positions.setdefault(r["topic"], {})[str(r["partition"])] = -2 if r["start_offset"] is None else int(r["start_offset"])
     return json.dumps(positions, sort_keys=True)
 
 

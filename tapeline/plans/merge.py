@@ -31,7 +31,9 @@ from tapeline.sources.tables import load_records
 def _stored_keys(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame | None:
     try:
         return spark.read.parquet(table).select(*key)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -27,7 +27,7 @@ from tapeline.sinks.writers import (
     write_records,
 )
 from tapeline.sources.records import topic_scan
-from tapeline.sources.tables import load_records, load_table, load_watchlist, table_path
+from tapeline.sources.tables import load_records, load_table, load_watchlist, stream_table, table_path
 from tapeline.streaming.common import batch_folder, run_until_done
 
 LINE_ID = ["file_name", "line_no"]
@@ -35,8 +35,7 @@ _AVAILABLE_NOW = {"availableNow": True}
 
 
 def _landed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    schema = load_table(spark, tables_dir, "landed_frames").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", "landed_frames.parquet").parquet(tables_dir)
+    return stream_table(spark, tables_dir, "landed_frames")
 
 
 def topic_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,7 +153,7 @@ class AuditedWrite:
         try:
             write_records(batch, self.sink, batch_id)
         except Exception as exc:
-            status, error = "failed", str(exc)[:4000]
+            status, error = "failed", str(exc)
             raise
         finally:
             spark = batch.sparkSession

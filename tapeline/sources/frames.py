@@ -99,4 +99,4 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 def strip_bom(text: Column | str) -> Column:
     """Text without one U+FEFF at its very start, as some files begin with a byte order mark."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.startswith(_BOM), F.substring(t, 2, 1 << 30)).otherwise(t)
+    return F.when(t.startswith(_BOM), F.substring(t, F.lit(2), F.length(t))).otherwise(t)

@@ -19,6 +19,15 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream table ``name``, whether it is one file or a folder of files.
+
+    A stream source takes a folder or a pattern, and this pattern matches the table's path alone.
+    """
+    schema = load_table(spark, tables_dir, name).schema
+    return spark.readStream.schema(schema).parquet(os.path.join(tables_dir, f"{name}.parque[t]"))
+
+
 def load_lines(spark: SparkSession, tables_dir: str, min_partitions: int | None = None) -> DataFrame:
     """The landed feed lines of ``tables_dir``, spread over at least ``min_partitions`` tasks for parsing."""
     return spread(load_table(spark, tables_dir, "landed_frames"), min_partitions)
@@ -27,11 +36,9 @@ def load_lines(spark: SparkSession, tables_dir: str, min_partitions: int | None
 def load_records(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
     """The archived feed records of ``tables_dir`` with the fixed record schema.
 
-    The table is one file, so a stream over it is spread over the cluster's
-    default parallelism before parsing.
+    A stream reads them as they lie, without a shuffle.
     """
-    min_partitions = spark.sparkContext.defaultParallelism if streaming else None
-    return read_archive(spark, table_path(tables_dir, "feed_records"), streaming, min_partitions=min_partitions)
+    return read_archive(spark, table_path(tables_dir, "feed_records"), streaming)
 
 
 def load_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:

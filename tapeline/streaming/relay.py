@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.schemas import ADHOC_FIELDS
 from tapeline.session import join_path, new_work_dir
 from tapeline.sinks.writers import AuditedWrite, echo_lines, keyed_records, keyless_records, tee_sink, write_records
-from tapeline.sources.tables import load_table
+from tapeline.sources.tables import load_table, stream_table
 from tapeline.streaming.common import run_until_done
 
 Trigger = Mapping[str, object] | None
@@ -42,7 +43,7 @@ def frame_relay(
     records = keyless_records(lines, "value", keep)
     handlers = [AuditedWrite(sink, audit_path)]
     if echo:
-        handlers.append(lambda batch, _id: echo_lines(batch, "value"))
+        handlers.append(lambda batch, _id: echo_lines(batch.select(F.col("value").cast("string"))))
     return tee_sink(records, handlers, checkpoint, trigger)
 
 
@@ -57,12 +58,7 @@ def publish_keyed(df: DataFrame, key: str, sink: Mapping[str, str], cols=ADHOC_F
 def frame_relay_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relay the landed lines as records; returns the published records with their line identity."""
     work = new_work_dir(spark, "frame_relay")
-    schema = load_table(spark, tables_dir, "landed_frames").schema
-    lines = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "landed_frames.parquet")
-        .parquet(tables_dir)
-    )
+    lines = stream_table(spark, tables_dir, "landed_frames")
     sink = {"format": "parquet", "path": join_path(work, "records")}
     query = frame_relay(
         lines, sink, join_path(work, "audit"), join_path(work, "checkpoint"),

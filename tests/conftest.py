@@ -9,12 +9,13 @@ from __future__ import annotations
 import os
 import sys
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
+from table_rows import read_rows
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -55,11 +56,6 @@ def tiny_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-def read_rows(tables_dir: str, name: str) -> list[dict]:
-    """All rows of a table as Python dicts, read without Spark."""
-    return pq.read_table(os.path.join(tables_dir, f"{name}.parquet")).to_pylist()
-
-
 @pytest.fixture(scope="session")
 def odd_records(odd_dir) -> list[dict]:
     return read_rows(odd_dir, "feed_records")

@@ -7,7 +7,7 @@ import datetime as dt
 
 import brute
 import pytest
-from conftest import read_rows
+from table_rows import read_rows
 
 from tapeline.plans import archive, groups, landed
 from tapeline.sources.tables import load_records, load_table
@@ -200,8 +200,6 @@ def test_kafka_starting_offsets_from_commits(spark, odd_dir):
     table = load_table(spark, odd_dir, "group_offsets")
     doc = json.loads(groups.kafka_starting_offsets(groups.group_start_offsets(table, "ingest-spark")))
     assert {(t, int(p)): o for t, parts in doc.items() for p, o in parts.items()} == starts
-    with pytest.raises(ValueError):
-        groups.kafka_starting_offsets(groups.group_start_offsets(table, "ingest-spark"), max_partitions=1)
 
 
 def test_scan_from_earliest_and_latest(records, odd_records):

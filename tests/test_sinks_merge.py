@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import read_rows
+from table_rows import read_rows
 from tapeline.plans import ingest, merge
 from tapeline.schemas import RECORD_COLUMNS
 from tapeline.sinks.writers import keyed_records, keyless_records, write_records
