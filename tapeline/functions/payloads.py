@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tapeline.schemas import (
     ADHOC_FIELDS,
-    CHECKED_ENVELOPE_DDL,
     CHECKED_TRADE_DDL,
+    CORRUPT_FIELD,
     JSON_OPTIONS,
     MAX_EPOCH_MILLIS,
+    SEALED_FRAMES_DDL,
 )
 
 _MILLIS_PER_MINUTE = 60_000
@@ -53,13 +54,33 @@ def lenient_text(value: Column | str) -> Column:
 
 
 def parse_envelope(text: Column | str = "text") -> Column:
-    """Parse frame text into the checked envelope struct.
-
-    Fields: ``data`` (array of trade structs whose ``c`` elements and ``s`` are
-    VARIANT), ``type`` (VARIANT) and ``_corrupt`` (the text when it is not
-    well-formed JSON of the expected shape).  Blank text gives null.
+    """Parse a payload's text into its ``frames``, with ``seal`` and ``_corrupt``.
+
+    A frame has ``data`` (array of trade structs whose ``c`` elements and ``s``
+    are VARIANT) and ``type`` (VARIANT).  The JSON reader ignores whatever
+    follows the first value, so the text is read as the elements of an array
+    that is followed by a hash of the text: the hash is only reached when the
+    whole text was read.  Blank text gives no frames and null text gives null;
+    see ``is_one_frame``.
     """
-    return F.from_json(_col(text), CHECKED_ENVELOPE_DDL, JSON_OPTIONS)
+    t = _col(text)
+    sealed = F.concat(F.lit('{"frames":['), t, F.lit('],"seal":'), F.xxhash64(t).cast("string"), F.lit("}"))
+    return F.from_json(sealed, SEALED_FRAMES_DDL, JSON_OPTIONS)
+
+
+def is_one_frame(parsed: Column, text: Column) -> Column:
+    """True when ``parse_envelope`` read all of ``text`` as exactly one object of the expected shape."""
+    return (
+        parsed[CORRUPT_FIELD].isNull()
+        & parsed["seal"].eqNullSafe(F.xxhash64(text))
+        & F.coalesce(F.size(parsed["frames"]) == 1, F.lit(False))
+        & F.get(parsed["frames"], F.lit(0)).isNotNull()
+    )
+
+
+def is_blank_json(text: Column) -> Column:
+    """True when text is null, empty or JSON white space only."""
+    return text.isNull() | (F.ltrim(text, F.lit(" \t\n\r")) == "")
 
 
 def parse_bare_trade(text: Column | str = "text") -> Column:

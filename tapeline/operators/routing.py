@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from tapeline.functions.payloads import (
     decode_value,
     is_bad_encoding,
+    is_blank_json,
     is_json_string_or_null,
+    is_one_frame,
     parse_envelope,
     trade_strings_ok,
     variant_string,
 )
 from tapeline.schemas import (
-    CORRUPT_FIELD,
     ROUTE_BAD_ENCODING,
     ROUTE_CONTROL,
     ROUTE_EMPTY,
@@ -49,33 +50,22 @@ FRAME = "frame"
 ROUTE = "route"
 FRAME_TYPE = "frame_type"
 
-_JSON_WHITESPACE = " \t\n\r"
+_PARSED = "_parsed"
 
 
-def _ends_with_object(text: Column) -> Column:
-    """True when the text ends with ``}`` after trailing JSON white space.
-
-    The JSON reader stops after the first value and ignores what follows it;
-    this catches text that trails garbage after the object.
-    """
-    last = F.substring(text, -1, 1)
-    trimmed = F.rtrim(text, F.lit(_JSON_WHITESPACE))
-    return F.when(last == "}", F.lit(True)).otherwise(trimmed.endswith("}"))
-
-
-def route_of(value: Column, text: Column, frame: Column) -> Column:
-    """Route of a record from its binary value, decoded text and checked frame."""
+def route_of(value: Column, text: Column, parsed: Column) -> Column:
+    """Route of a record from its binary value, decoded text and parsed payload."""
+    frame = F.get(parsed["frames"], F.lit(0))
     type_v = frame["type"]
     malformed = (
-        frame[CORRUPT_FIELD].isNotNull()
+        ~is_one_frame(parsed, text)
         | ~is_json_string_or_null(type_v)
         | ~F.coalesce(F.forall(frame["data"], trade_strings_ok), F.lit(True))
-        | ~_ends_with_object(text)
     )
     foreign = type_v.isNull() | F.is_variant_null(type_v)
     return (
         F.when(is_bad_encoding(value), F.lit(ROUTE_BAD_ENCODING))
-        .when(value.isNull() | frame.isNull(), F.lit(ROUTE_EMPTY))
+        .when(value.isNull() | is_blank_json(text), F.lit(ROUTE_EMPTY))
         .when(malformed, F.lit(ROUTE_MALFORMED))
         .when(foreign, F.lit(ROUTE_FOREIGN))
         .when(variant_string(type_v) != TRADE_FRAME_TYPE, F.lit(ROUTE_CONTROL))
@@ -97,9 +87,13 @@ def parse_records(records: DataFrame, value: str = "value", text: Column | None
     # that the optimizer cannot inline into later filters or projections, so
     # each payload is parsed exactly once whatever the query does next.
     parsed = with_text.select(
-        "*", F.inline(F.array(F.struct(parse_envelope(F.col(TEXT)).alias(FRAME))))
+        "*", F.inline(F.array(F.struct(parse_envelope(F.col(TEXT)).alias(_PARSED))))
+    )
+    return parsed.select(
+        *with_text.columns,
+        F.get(F.col(_PARSED)["frames"], F.lit(0)).alias(FRAME),
+        route_of(F.col(value), F.col(TEXT), F.col(_PARSED)).alias(ROUTE),
     )
-    return parsed.withColumn(ROUTE, route_of(F.col(value), F.col(TEXT), F.col(FRAME)))
 
 
 def only_routes(routed: DataFrame, *routes: str) -> DataFrame:

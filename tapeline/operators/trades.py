@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.payloads import millis_to_timestamp, string_list, variant_string
 from tapeline.operators.routing import FRAME, ROUTE
-from tapeline.schemas import MAX_EPOCH_MILLIS, RECORD_ID, ROUTE_TRADE, TRADE_COLUMNS
+from tapeline.schemas import MAX_EPOCH_MILLIS, RECORD_ID, ROUTE_TRADE, TRADE_COLUMNS, TRADE_ID
 
 _ELEMENT = "_element"
 
@@ -114,6 +114,6 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
     return trades.distinct()
 
 
-def trade_rows(trades: DataFrame) -> DataFrame:
-    """Trades projected to the standard trade table columns, in order."""
-    return trades.select(*TRADE_COLUMNS)
+def trade_rows(trades: DataFrame, columns: Sequence[str] = TRADE_COLUMNS) -> DataFrame:
+    """Trades projected to their identity and ``columns``, in trade table order."""
+    return trades.select(*[c for c in TRADE_COLUMNS if c in TRADE_ID or c in columns])

@@ -9,6 +9,7 @@ survive them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tapeline.operators.trades import (
     flatten_trades,
     reject_reason,
     trade_rows,
-    typed_trades,
+    valid_trades,
     validate_trades,
 )
 from tapeline.operators.watchlist import MAX_BROADCAST_SYMBOLS, watchlist_filter, watchlist_symbols
@@ -46,22 +47,28 @@ REJECT_COLUMNS = [
 ]
 
 
-def all_trades(records: DataFrame) -> DataFrame:
+def all_trades(records: DataFrame, columns: Sequence[str] = TRADE_COLUMNS) -> DataFrame:
     """Distinct valid trades of every symbol, in trade table columns.
 
+    ``columns`` names those to keep beside the trade identity; fewer columns
+    make the shuffle that drops replayed copies smaller.
+
     One row per ``(topic, partition, offset, pos)`` whose reject reason is null;
     replayed copies give one row.  This is the trade table that the reports
     aggregate.
     """
-    routed = parse_records(records)
-    return distinct_trades(trade_rows(typed_trades(validate_trades(flatten_trades(routed)))))
+    return distinct_trades(trade_rows(valid_trades(parse_records(records)), columns))
 
 
-def watched_trades_of(spark: SparkSession, records: DataFrame, watchlist) -> DataFrame:
-    """Distinct valid trades whose symbol is on the watchlist exactly as written."""
-    routed = parse_records(records)
-    trades = typed_trades(validate_trades(flatten_trades(routed)))
-    return distinct_trades(trade_rows(watchlist_filter(spark, trades, watchlist)))
+def watched_trades_of(
+    spark: SparkSession, records: DataFrame, watchlist, columns: Sequence[str] = TRADE_COLUMNS
+) -> DataFrame:
+    """Distinct valid trades whose symbol is on the watchlist exactly as written.
+
+    ``columns`` as in ``all_trades``.
+    """
+    trades = watchlist_filter(spark, valid_trades(parse_records(records)), watchlist)
+    return distinct_trades(trade_rows(trades, columns))
 
 
 def quarantine_of(routed: DataFrame) -> DataFrame:
@@ -118,8 +125,13 @@ def ingest_rows(spark: SparkSession, records: DataFrame, watchlist) -> DataFrame
     """
     routed = parse_records(records)
     elements = F.when(F.col(ROUTE) == ROUTE_TRADE, F.col(f"{FRAME}.data"))
+    # Only quarantined records keep their bytes, so none are copied onto trades.
+    quarantined = F.col(ROUTE).isin(*QUARANTINE_ROUTES)
     exploded = routed.select(
-        *RECORD_ID, "key", "value", "timestamp", ROUTE,
+        *RECORD_ID,
+        F.when(quarantined, F.col("key")).alias("key"),
+        F.when(quarantined, F.col("value")).alias("value"),
+        "timestamp", ROUTE,
         F.posexplode_outer(elements).alias("pos", "_element"),
     )
     e = F.col("_element")

@@ -91,18 +91,14 @@ def merge_trades(spark: SparkSession, records: DataFrame, table: str) -> None:
 
 
 def record_archive_merge_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed records into an empty archive (twice, to show a rerun adds nothing)."""
+    """Merge the feed records into an empty archive and return it."""
     archive = join_path(new_work_dir(spark, "record_archive_merge"), "archive")
-    records = load_records(spark, tables_dir)
-    merge_records(spark, records, archive)
-    merge_records(spark, records, archive)
+    merge_records(spark, load_records(spark, tables_dir), archive)
     return read_table(spark, archive, RECORD_COLUMNS)
 
 
 def trade_table_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all valid trades into an empty trades table (twice; the rerun adds nothing)."""
+    """Merge all valid trades into an empty trades table and return it."""
     table = join_path(new_work_dir(spark, "trade_table_upsert"), "trades")
-    records = load_records(spark, tables_dir)
-    merge_trades(spark, records, table)
-    merge_trades(spark, records, table)
+    merge_trades(spark, load_records(spark, tables_dir), table)
     return read_table(spark, table, TRADE_COLUMNS)

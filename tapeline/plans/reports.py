@@ -17,7 +17,7 @@ from tapeline.functions.payloads import epoch_millis_floor, utc_day, utc_minute
 from tapeline.operators.joins import broadcast_if_small
 from tapeline.operators.routing import parse_records
 from tapeline.operators.sequences import previous_in_order
-from tapeline.operators.trades import distinct_trades, flatten_trades, typed_trades, validate_trades
+from tapeline.operators.trades import distinct_trades, flatten_trades, typed_trades, valid_trades, validate_trades
 from tapeline.operators.watchlist import MAX_BROADCAST_SYMBOLS, watchlist_symbols
 from tapeline.plans.ingest import all_trades, watched_trades_of
 from tapeline.schemas import RECORD_ID, TRADE_ID
@@ -30,11 +30,6 @@ BACKFILL_TOPIC = "md.trades.backfill"
 TRADE_ORDER = ["event_time", "topic", "partition", "offset", "pos"]
 
 
-
-def _one_minute() -> F.Column:
-    return F.expr("INTERVAL 1 MINUTE")
-
-
 def _order_key() -> F.Column:
     return F.struct(*[F.col(c) for c in TRADE_ORDER])
 
@@ -73,18 +68,24 @@ def filled_minute_bars(bars: DataFrame) -> DataFrame:
     A quiet minute repeats the previous bar's close as open, high, low and
     close, with volume 0.0, null VWAP, no trades and ``filled`` true.  Each bar
     expands to itself plus the quiet minutes up to the next bar, so the window
-    runs over bars (one per minute), not trades.
+    runs over bars (one per minute), not trades.  A gap expands to days and
+    each day to minutes, so a gap of any length fits.
     """
+    minute, day = F.lit(60_000).cast("long"), F.lit(86_400_000).cast("long")
     nxt = F.lead("minute").over(Window.partitionBy("symbol").orderBy("minute"))
-    with_next = bars.withColumn("_last", F.coalesce(nxt - _one_minute(), F.col("minute")))
-    expanded = with_next.select(
-        "*", F.posexplode(F.sequence(F.col("minute"), F.col("_last"), _one_minute())).alias("_k", "_minute")
+    with_next = bars.select(
+        "*",
+        F.unix_millis("minute").alias("_first"),
+        F.coalesce(F.unix_millis(nxt) - minute, F.unix_millis("minute")).alias("_last"),
     )
-    quiet = F.col("_k") > 0
+    by_day = with_next.select("*", F.explode(F.sequence("_first", "_last", day)).alias("_from"))
+    until = F.least(F.col("_from") + day - minute, F.col("_last"))
+    expanded = by_day.select("*", F.explode(F.sequence("_from", until, minute)).alias("_ms"))
+    quiet = F.col("_ms") > F.col("_first")
     close = F.col("close")
     return expanded.select(
         "symbol",
-        F.col("_minute").alias("minute"),
+        F.timestamp_millis("_ms").alias("minute"),
         F.when(quiet, close).otherwise(F.col("open")).alias("open"),
         F.when(quiet, close).otherwise(F.col("high")).alias("high"),
         F.when(quiet, close).otherwise(F.col("low")).alias("low"),
@@ -131,21 +132,22 @@ def sliding_volume(trades: DataFrame, length_minutes: int = 5) -> DataFrame:
 def activity_sessions(trades: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Split each symbol's trading into sessions separated by gaps over ``gap_seconds``.
 
-    Trades are summarised per minute first: within a minute no gap exceeds
-    60 seconds, so sessions can only break between minutes.  The per-symbol
-    window then runs over minutes, whose number is bounded by the time span.
+    Trades are summarised first over slices of a minute, or of ``gap_seconds``
+    if that is shorter: no gap within a slice is longer, so sessions can only
+    break between slices.  The per-symbol window then runs over slices, whose
+    number is bounded by the time span.
     """
-    if gap_seconds < 60:
-        raise ValueError("gap_seconds must be at least 60: sessions break only between minutes")
-    per_minute = trades.groupBy("symbol", utc_minute("event_time").alias("minute")).agg(
+    width = max(1, min(60, gap_seconds) * 1_000_000)
+    micros = F.unix_micros("event_time")
+    per_slice = trades.groupBy("symbol", (micros - F.pmod(micros, F.lit(width))).alias("slice")).agg(
         F.min("event_time").alias("first_t"),
         F.max("event_time").alias("last_t"),
         F.count(F.lit(1)).alias("n"),
         F.sum("volume").alias("vol"),
     )
-    w = Window.partitionBy("symbol").orderBy("minute")
+    w = Window.partitionBy("symbol").orderBy("slice")
     gap = F.unix_micros(F.col("first_t")) - F.unix_micros(F.lag("last_t").over(w))
-    starts = per_minute.withColumn(
+    starts = per_slice.withColumn(
         "_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
     )
     numbered = starts.withColumn(
@@ -331,7 +333,7 @@ def ingest_latency_quantiles(records: DataFrame, accuracy: int = 10_000) -> Data
 def watchlist_coverage(spark: SparkSession, trades: DataFrame, watchlist) -> DataFrame:
     """Per watched symbol: trade count, first and last time, volume; zero for silent symbols."""
     symbols = broadcast_if_small(watchlist_symbols(spark, watchlist), MAX_BROADCAST_SYMBOLS)
-    stats = trades.join(symbols, "symbol", "left_semi").groupBy("symbol").agg(
+    stats = trades.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
@@ -368,77 +370,79 @@ def reject_reason_counts(records: DataFrame) -> DataFrame:
 # Query entry points: each takes the folder of input tables.
 
 
-def _watched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return watched_trades_of(spark, load_records(spark, tables_dir), load_watchlist(spark, tables_dir))
+def _watched(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return watched_trades_of(spark, load_records(spark, tables_dir), load_watchlist(spark, tables_dir), columns)
 
 
-def _all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return all_trades(load_records(spark, tables_dir))
+def _all(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return all_trades(load_records(spark, tables_dir), columns)
 
 
 def trades_per_minute_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and volume of watched trades per symbol and UTC minute."""
-    return trades_per_minute(_watched(spark, tables_dir))
+    return trades_per_minute(_watched(spark, tables_dir, "symbol", "volume", "event_time"))
 
 
 def ohlcv_bars_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute bars per watched symbol."""
-    return ohlcv_bars(_watched(spark, tables_dir))
+    return ohlcv_bars(_watched(spark, tables_dir, "symbol", "price", "volume", "event_time"))
 
 
 def filled_minute_bars_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute bars per watched symbol with quiet minutes filled."""
-    return filled_minute_bars(ohlcv_bars(_watched(spark, tables_dir)))
+    return filled_minute_bars(ohlcv_bars(_watched(spark, tables_dir, "symbol", "price", "volume", "event_time")))
 
 
 def sliding_volume_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute volume per watched symbol, sliding by one minute."""
-    return sliding_volume(_watched(spark, tables_dir))
+    return sliding_volume(_watched(spark, tables_dir, "symbol", "volume", "event_time"))
 
 
 def symbol_activity_sessions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity sessions of each watched symbol."""
-    return activity_sessions(_watched(spark, tables_dir))
+    return activity_sessions(_watched(spark, tables_dir, "symbol", "volume", "event_time"))
 
 
 def price_jumps_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watched trades that move more than five percent from the previous trade."""
-    return price_jumps(_watched(spark, tables_dir))
+    return price_jumps(_watched(spark, tables_dir, "symbol", "price", "event_time"))
 
 
 def last_trade_per_symbol_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest valid trade of every symbol."""
-    return last_trade_per_symbol(_all(spark, tables_dir))
+    # Replayed copies do not change the result, so they stay.
+    return last_trade_per_symbol(valid_trades(parse_records(load_records(spark, tables_dir))))
 
 
 def symbol_daily_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily per-symbol summary of valid trades."""
-    return daily_summary(_all(spark, tables_dir))
+    return daily_summary(_all(spark, tables_dir, "symbol", "price", "volume", "event_time"))
 
 
 def top_symbols_by_notional_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten symbols with the largest traded value per UTC day."""
-    return top_symbols_by_notional(_all(spark, tables_dir))
+    return top_symbols_by_notional(_all(spark, tables_dir, "symbol", "price", "volume", "event_time"))
 
 
 def volume_quantiles_approx_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 99th percentile trade size per symbol."""
-    return volume_quantiles(_all(spark, tables_dir))
+    return volume_quantiles(_all(spark, tables_dir, "symbol", "volume"))
 
 
 def distinct_symbols_approx_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct traded symbols per topic and day."""
-    return distinct_symbols_approx(_all(spark, tables_dir))
+    # Replayed copies do not change the result, so they stay.
+    return distinct_symbols_approx(valid_trades(parse_records(load_records(spark, tables_dir))))
 
 
 def backfill_overlap_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many backfilled trades repeat a live trade in content."""
-    return backfill_overlap(_all(spark, tables_dir))
+    return backfill_overlap(_all(spark, tables_dir, "symbol", "price", "volume", "event_time"))
 
 
 def condition_code_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each condition code occurs on valid trades."""
-    return condition_code_counts(_all(spark, tables_dir))
+    return condition_code_counts(_all(spark, tables_dir, "symbol", "conditions"))
 
 
 def late_trades_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,12 +457,13 @@ def ingest_latency_quantiles_query(spark: SparkSession, tables_dir: str) -> Data
 
 def watchlist_coverage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades of every watched symbol, including silent ones."""
-    return watchlist_coverage(spark, _all(spark, tables_dir), load_watchlist(spark, tables_dir))
+    trades = _watched(spark, tables_dir, "symbol", "volume", "event_time")
+    return watchlist_coverage(spark, trades, load_watchlist(spark, tables_dir))
 
 
 def unwatched_symbols_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traded symbols missing from the watchlist."""
-    return unwatched_symbols(spark, _all(spark, tables_dir), load_watchlist(spark, tables_dir))
+    return unwatched_symbols(spark, _all(spark, tables_dir, "symbol", "volume"), load_watchlist(spark, tables_dir))
 
 
 def reject_reason_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:

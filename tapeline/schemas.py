@@ -52,9 +52,11 @@ CORRUPT_FIELD = "_corrupt"
 # the corrupt field.  The string fields are read as VARIANT because the reader
 # would otherwise turn a number or object into its JSON text without complaint;
 # keeping the variant lets the route test the real JSON type.
-CHECKED_ENVELOPE_DDL = (
-    "struct<data: array<struct<c: array<variant>, p: double, s: variant, t: bigint, v: double>>, "
-    f"type: variant, {CORRUPT_FIELD}: string>"
+# The frames of a payload sit in an array that a seal closes (``parse_envelope``).
+SEALED_FRAMES_DDL = (
+    "struct<frames: array<struct<"
+    "data: array<struct<c: array<variant>, p: double, s: variant, t: bigint, v: double>>, type: variant>>, "
+    f"seal: bigint, {CORRUPT_FIELD}: string>"
 )
 # Same idea for a bare trade object sent without an envelope.
 CHECKED_TRADE_DDL = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +39,6 @@ def write_updates(table: str):
 
 def latest_rows(updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """The last emitted row per key from update-mode output stored per batch id."""
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    latest = updates.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-    return latest.drop("_rank", "batch_id")
+    rest = [c for c in updates.columns if c not in key and c != "batch_id"]
+    latest = updates.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_row"))
+    return latest.select(*key, "_row.*")

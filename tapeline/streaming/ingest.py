@@ -72,8 +72,8 @@ class IngestBatchWriter:
             ROUTE,
             F.when(F.col(ROUTE) == "trade", F.col(FRAME)).alias(FRAME),
         ).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = validate_trades(flatten_trades(routed)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            checked = validate_trades(flatten_trades(routed)).persist(StorageLevel.MEMORY_AND_DISK)
             trades = trade_rows(typed_trades(checked).join(self.symbols, "symbol", "left_semi"))
             trades.write.mode("overwrite").parquet(batch_folder(self.table("trades"), batch_id))
             # Records arrive here once each (replays were dropped upstream), so
@@ -83,8 +83,8 @@ class IngestBatchWriter:
             quarantine = only_routes(routed, *QUARANTINE_ROUTES).select(*QUARANTINE_COLUMNS)
             quarantine.write.mode("overwrite").parquet(batch_folder(self.table("quarantine"), batch_id))
             self._write_metrics(routed, checked, batch_id)
-            checked.unpersist()
         finally:
+            checked.unpersist()
             routed.unpersist()
 
     def _write_metrics(self, routed: DataFrame, checked: DataFrame, batch_id: int) -> None:

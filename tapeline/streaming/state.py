@@ -2,7 +2,7 @@
 
 State lives in the checkpoint's state store, partitioned by key across the
 cluster, so a restart resumes with it and no key's state sits on the driver.
-Update-mode results are stored per micro-batch (``updates/batch_id=<n>``);
+Results are stored per micro-batch (``updates/batch_id=<n>``);
 the current value of a key is its row from the latest batch that emitted it.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.operators.joins import broadcast_if_small
 from tapeline.operators.routing import ROUTE, parse_records
-from tapeline.operators.trades import flatten_trades, typed_trades, validate_trades
+from tapeline.operators.trades import valid_trades
 from tapeline.operators.watchlist import MAX_BROADCAST_SYMBOLS, watchlist_symbols
 from tapeline.plans.reports import TRADE_ORDER, ohlcv_bars
 from tapeline.schemas import RECORD_COLUMNS, RECORD_ID, TRADE_ID
@@ -83,7 +83,7 @@ def current_route_counts(spark: SparkSession, updates_path: str) -> DataFrame:
 
 
 def _stream_trades(records: DataFrame) -> DataFrame:
-    return typed_trades(validate_trades(flatten_trades(parse_records(records))))
+    return valid_trades(parse_records(records))
 
 
 def ohlcv_stream(
@@ -106,7 +106,7 @@ def ohlcv_stream(
 
 
 def last_trade_stream(records: DataFrame, updates_path: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
-    """Latest valid trade per symbol by trade time, re-emitted when it changes.
+    """Latest valid trade of every symbol by trade time, stored whole after each micro-batch.
 
     ``max_by`` over the trade order is idempotent, so replayed copies need no
     removal, and a trade that happened earlier never replaces a later one.
@@ -115,7 +115,7 @@ def last_trade_stream(records: DataFrame, updates_path: str, checkpoint: str, tr
     payload = F.struct("event_time", "price", "volume", "topic", "partition", "offset", "pos")
     order = F.struct(*[F.col(c) for c in TRADE_ORDER])
     latest = trades.groupBy("symbol").agg(F.max_by(payload, order).alias("_t")).select("symbol", "_t.*")
-    return _start(latest, checkpoint, "update", write_updates(updates_path), trigger)
+    return _start(latest, checkpoint, "complete", write_updates(updates_path), trigger)
 
 
 def watermarked_minute_counts_stream(
@@ -125,6 +125,7 @@ def watermarked_minute_counts_stream(
     out_path: str,
     checkpoint: str,
     delay: str = "10 minutes",
+    max_ahead: str = "1 hour",
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Append-mode trade counts and volume per watched symbol and minute.
@@ -133,15 +134,25 @@ def watermarked_minute_counts_stream(
     seen minus ``delay``) passes its end; trades older than the watermark
     are dropped, which is the point of this job: bounded state and final,
     append-only rows.  Replayed trades within the watermark count once.
+
+    A trade dated more than ``max_ahead`` after its record was logged would
+    push the watermark past all true trades.  Such trades are counted under
+    the minute of their record, in rows of their own where ``dated_ahead`` is true.
     """
     symbols = broadcast_if_small(watchlist_symbols(spark, watchlist), MAX_BROADCAST_SYMBOLS)
-    trades = _stream_trades(records).join(symbols, "symbol", "left_semi")
+    keep = [*RECORD_ID, "timestamp"]
+    trades = valid_trades(parse_records(records), keep).join(symbols, "symbol", "left_semi")
+    logged = F.coalesce("timestamp", F.current_timestamp())
+    ahead = F.col("event_time") > logged + F.expr(f"INTERVAL {max_ahead}")
+    dated = trades.withColumn("dated_ahead", ahead).withColumn(
+        "counted_at", F.when(F.col("dated_ahead"), logged).otherwise(F.col("event_time"))
+    )
     counted = (
-        trades.withWatermark("event_time", delay)
+        dated.withWatermark("counted_at", delay)
         .dropDuplicatesWithinWatermark(TRADE_ID)
-        .groupBy(F.window("event_time", "1 minute"), "symbol")
+        .groupBy(F.window("counted_at", "1 minute"), "symbol", "dated_ahead")
         .agg(F.count(F.lit(1)).alias("n_trades"), F.sum("volume").alias("total_volume"))
-        .select("symbol", F.col("window.start").alias("minute"), "n_trades", "total_volume")
+        .select("symbol", F.col("window.start").alias("minute"), "n_trades", "total_volume", "dated_ahead")
     )
     writer = (
         counted.writeStream.format("parquet")

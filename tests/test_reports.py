@@ -364,3 +364,31 @@ def test_reject_reason_counts(records, odd_records):
         exp[((e or {}).get("s"), reason)] += 1
     got = {(r.symbol, r.reject_reason): r.n_trades for r in reports.reject_reason_counts(records).collect()}
     assert got == dict(exp)
+
+
+def _trades_at(spark, *times: str):
+    rows = [("t", 0, i, 0, "A", 1.0 + i, 2.0, at) for i, at in enumerate(times)]
+    names = "topic string, partition int, offset long, pos int, symbol string, price double, volume double, at string"
+    return spark.createDataFrame(rows, names).withColumn("event_time", F.to_timestamp("at")).drop("at")
+
+
+def test_quiet_minutes_are_filled_across_days(spark):
+    trades = _trades_at(spark, "2020-01-01 23:59:10", "2020-01-04 00:01:00")
+    filled = reports.filled_minute_bars(reports.ohlcv_bars(trades))
+    got = filled.agg(F.count("*"), F.countDistinct("minute"), F.count_if("filled"), F.max("minute")).first()
+    assert tuple(got)[:3] == (2 * 1440 + 3, 2 * 1440 + 3, 2 * 1440 + 1)
+    assert naive(got[3]) == dt.datetime(2020, 1, 4, 0, 1)
+
+
+def test_sessions_break_at_gaps_under_a_minute(spark):
+    trades = _trades_at(spark, "2020-01-01 00:00:00", "2020-01-01 00:00:05", "2020-01-01 00:00:11", "2020-01-01 00:00:12")
+    assert sorted(r.n_trades for r in reports.activity_sessions(trades, 5).collect()) == [2, 2]
+    assert sorted(r.n_trades for r in reports.activity_sessions(trades, 0).collect()) == [1, 1, 1, 1]
+
+
+def test_replays_are_dropped_on_narrow_rows(spark, odd_dir):
+    plan = reports.trades_per_minute_query(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("conditions" in line or "price" in line for line in shuffled)
+    latest = reports.last_trade_per_symbol_query(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert latest.count("Exchange hashpartitioning") == 1

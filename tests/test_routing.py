@@ -55,6 +55,12 @@ CASES = [
     ('{"data":[1],"type":"trade"}', "malformed", []),
     ('{"data":{},"type":"trade"}', "malformed", []),
     ('{"data":[],"type":"trade"} xyz', "malformed", []),
+    ('{"data":[],"type":"trade"}{"data":[],"type":"trade"}', "malformed", []),
+    ('{"data":[],"type":"trade"},{"data":[],"type":"trade"}', "malformed", []),
+    ('{"data":[],"type":"trade"} junk}', "malformed", []),
+    ('{"data":[],"type":"trade"}],"seal":1}', "malformed", []),
+    ('{"data":[],"type":"trade"},', "malformed", []),
+    (' {"data":[],"type":"trade"}\r\n', "trade", []),
     ('\ufeff{"data":[],"type":"trade"}', "malformed", []),
     ("null", "malformed", []),
     ("5", "malformed", []),

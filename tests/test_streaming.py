@@ -9,6 +9,7 @@ copies of a record can fall into different batches.
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import json
 import os
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators.routing import parse_records
 from tapeline.plans import archive, ingest, reports
+from tapeline.schemas import RECORD_SCHEMA
 from tapeline.sinks.writers import audit_status
 from tapeline.sources.records import read_archive
 from tapeline.sources.tables import load_records, load_watchlist
@@ -121,6 +123,8 @@ def test_live_bars_and_last_trade_equal_batch(spark, tmp_path, odd_dir, landing)
     exp_last = reports.last_trade_per_symbol(ingest.all_trades(records))
     assert last.select(*exp_last.columns).exceptAll(exp_last).count() == 0
     assert last.count() == exp_last.count()
+    newest = spark.read.parquet(last_out).groupBy("batch_id").count().orderBy(F.desc("batch_id")).first()
+    assert newest["count"] == exp_last.count(), "each micro-batch stores every symbol"
 
 
 def test_group_consumer_prints_each_record_once(spark, tmp_path, odd_dir, landing, odd_records):
@@ -206,7 +210,7 @@ def test_watermarked_counts_never_exceed_batch_counts(spark, tmp_path, odd_dir,
             spark, _stream(spark, landing), watchlist, out, ck, trigger=NOW
         ),
     )
-    got = {(r.symbol, r.minute): r.n_trades for r in spark.read.parquet(out).collect()}
+    got = {(r.symbol, r.minute): r.n_trades for r in spark.read.parquet(out).where("not dated_ahead").collect()}
     exact = {
         (r.symbol, r.minute): r.n_trades
         for r in reports.trades_per_minute(ingest.watched_trades_of(spark, load_records(spark, odd_dir), watchlist)).collect()
@@ -338,3 +342,27 @@ def test_apply_handler_runs_user_code_per_row_and_per_batch(spark, tmp_path):
     stream = read_archive(spark, str(src / "a"), streaming=True)
     run_until_done(apply_handler(stream, lambda df, batch_id: seen.append(df.count()), str(tmp_path / "ck2"), trigger=NOW))
     assert sum(seen) == 25
+
+
+def test_trade_dated_far_ahead_drops_no_true_trades(spark, tmp_path):
+    """The payloads are made up for the test: one trade a minute, the first also dated in year 9999."""
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    folder = str(tmp_path / "in")
+    for i in range(40):
+        at = start + dt.timedelta(minutes=i)
+        times = [int(at.timestamp() * 1000)] + ([253402300000000] if i == 0 else [])
+        data = ",".join(f'{{"p":1,"s":"A","t":{t},"v":1}}' for t in times)
+        value = bytearray(f'{{"data":[{data}],"type":"trade"}}', "utf-8")
+        row = spark.createDataFrame([(None, value, "md.trades", 0, i, at, 0)], RECORD_SCHEMA)
+        if i % 10 == 0:
+            batch = row
+        else:
+            batch = batch.union(row)
+        if i % 10 == 9:
+            batch.coalesce(1).write.mode("append").parquet(folder)
+    records = read_archive(spark, folder, streaming=True, options={"maxFilesPerTrigger": "1"})
+    out = str(tmp_path / "out")
+    run_until_done(state.watermarked_minute_counts_stream(spark, records, ["A"], out, str(tmp_path / "ck"), trigger=NOW))
+    rows = spark.read.parquet(out).collect()
+    assert sum(r.n_trades for r in rows if r.dated_ahead) == 1
+    assert sum(r.n_trades for r in rows if not r.dated_ahead) >= 28
