@@ -16,7 +16,6 @@ corpus. Sorting all suffixes of a corpus at once is neither possible in a task n
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
