@@ -17,7 +17,10 @@ from tapeline.schemas import (
     CORRUPT_FIELD,
     JSON_OPTIONS,
     MAX_EPOCH_MILLIS,
+    RAW_FRAMES_DDL,
     SEALED_FRAMES_DDL,
+    TRADE_FRAME_TYPE,
+    VARIANT_FRAMES_DDL,
 )
 
 _MILLIS_PER_MINUTE = 60_000
@@ -63,9 +66,38 @@ def parse_envelope(text: Column | str = "text") -> Column:
     whole text was read.  Blank text gives no frames and null text gives null;
     see ``is_one_frame``.
     """
+    return _parse_sealed(_col(text), SEALED_FRAMES_DDL)
+
+
+def _parse_sealed(text: Column, schema: str) -> Column:
+    seal = F.xxhash64(text).cast("string")
+    return F.from_json(F.concat(F.lit('{"frames":['), text, F.lit('],"seal":'), seal, F.lit("}")), schema, JSON_OPTIONS)
+
+
+def trade_objects(text: Column | str = "text") -> Column:
+    """JSON text of each element of a trade frame's ``data``; null for elements that are no objects.
+
+    Null unless the text is exactly one JSON object of type ``trade`` with an array.  Unlike
+    ``parse_envelope`` this reads each element on its own, so a bad one doesn't void the others.
+    """
     t = _col(text)
-    sealed = F.concat(F.lit('{"frames":['), t, F.lit('],"seal":'), F.xxhash64(t).cast("string"), F.lit("}"))
-    return F.from_json(sealed, SEALED_FRAMES_DDL, JSON_OPTIONS)
+    parsed = _parse_sealed(t, RAW_FRAMES_DDL)
+    frame = F.get(parsed["frames"], F.lit(0))
+    # A string element reads as its content, which may look like an object: ask for its JSON type.
+    kinds = F.get(_parse_sealed(t, VARIANT_FRAMES_DDL)["frames"], F.lit(0))["data"]
+
+    def if_object(element: Column, i: Column) -> Column:
+        is_object = F.schema_of_variant(F.get(kinds, i)).startswith("OBJECT")
+        return F.when(element.startswith("{") & F.coalesce(is_object, F.lit(True)), element)
+
+    is_trade = is_one_frame(parsed, t) & (F.try_variant_get(frame["type"], "$", "string") == TRADE_FRAME_TYPE)
+    return F.when(is_trade, F.transform(frame["data"], if_object))
+
+
+def field_names(text: Column | str = "text") -> Column:
+    """Per non-null trade object of a frame, the distinct names of its top-level fields."""
+    data = F.from_json(_col(text), "struct<data: array<map<string, string>>>", JSON_OPTIONS)["data"]
+    return F.transform(F.filter(data, lambda trade: trade.isNotNull()), lambda trade: F.array_distinct(F.map_keys(trade)))
 
 
 def is_one_frame(parsed: Column, text: Column) -> Column:

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.routing import FRAME, ROUTE, only_routes, parse_records
+from tapeline.functions.payloads import field_names, utc_day
+from tapeline.operators.routing import FRAME, ROUTE, TEXT, only_routes, parse_records
 from tapeline.operators.sequences import previous_in_order
-from tapeline.schemas import RECORD_ID, ROUTE_TRADE
+from tapeline.schemas import QUARANTINE_ROUTES, RECORD_ID, ROUTE_TRADE
 from tapeline.sources.tables import load_records
 
 # Offsets per ordering bucket: a bucket never holds more distinct records.
@@ -167,6 +168,38 @@ def frame_time_reversals(records: DataFrame) -> DataFrame:
     return frames.where(F.col("n_reversals") > 0).distinct()
 
 
+def quarantine_daily_report(records: DataFrame) -> DataFrame:
+    """Per route and UTC day of record time: quarantined records and the distinct keys that sent them.
+
+    Replayed copies count once; a null key is no key, an empty one is.
+    """
+    bad = only_routes(parse_records(records), *QUARANTINE_ROUTES)
+    once = bad.select(*RECORD_ID, "key", utc_day("timestamp").alias("day"), ROUTE).distinct()
+    return once.groupBy(ROUTE, "day").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_distinct("key").alias("n_keys")
+    )
+
+
+def trade_field_profile(records: DataFrame) -> DataFrame:
+    """Fields that trade objects carry, known or not: how many objects have each, and when.
+
+    Each frame is first counted by itself, so copies are removed and rows shuffled per frame and not
+    per trade.
+    """
+    frames = only_routes(parse_records(records), ROUTE_TRADE)
+    named = frames.select(*RECORD_ID, "timestamp", F.inline(F.array(F.struct(field_names(TEXT).alias("_names")))))
+
+    def with_count(name: F.Column) -> F.Column:
+        having = F.filter("_names", lambda names: F.array_contains(names, name))
+        return F.struct(name.alias("field"), F.size(having).alias("n"))
+
+    counts = F.transform(F.array_distinct(F.flatten("_names")), with_count)
+    once = named.select(*RECORD_ID, "timestamp", counts.alias("_counts")).distinct()
+    return once.select("timestamp", F.inline("_counts")).groupBy("field").agg(
+        F.sum("n").alias("n_trades"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
+    )
+
+
 # Query entry points: each takes the folder of input tables.
 
 
@@ -208,3 +241,13 @@ def frame_trade_histogram_query(spark: SparkSession, tables_dir: str) -> DataFra
 def frame_time_reversals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade frames whose times run backwards."""
     return frame_time_reversals(load_records(spark, tables_dir))
+
+
+def quarantine_daily_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records and their senders per route and UTC day."""
+    return quarantine_daily_report(load_records(spark, tables_dir))
+
+
+def trade_field_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of the feed's trade objects, with the first and last record time of each."""
+    return trade_field_profile(load_records(spark, tables_dir))

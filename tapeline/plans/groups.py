@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from tapeline.operators.joins import broadcast_if_small
 from tapeline.schemas import RECORD_COLUMNS
+from tapeline.sources.records import read_kafka
 from tapeline.sources.tables import load_records, load_table
 
+# The position that Kafka takes for the earliest record of a partition.
+EARLIEST = -2
+
 GROUP_KEY = ["group_id", "topic", "partition"]
 
 # Past this many partitions the start table is joined with a shuffle.
@@ -74,6 +78,16 @@ def group_start_offsets(commits: DataFrame, group_id: str) -> DataFrame:
     )
 
 
+def reader_start_offsets(records: DataFrame, commits: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """Start of a new reader that continues ``group_id``, for every stored partition of ``topic``.
+
+    Partitions on which the group never committed start at ``EARLIEST``.
+    """
+    partitions = records.where(F.col("topic") == topic).select("topic", "partition").distinct()
+    starts = partitions.join(group_start_offsets(commits, group_id), ["topic", "partition"], "left")
+    return starts.select("topic", "partition", F.coalesce("start_offset", F.lit(EARLIEST)).alias("start_offset"))
+
+
 def scan_from(records: DataFrame, starts: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_PARTITIONS) -> DataFrame:
     """Records at or after a per-partition start offset; partitions without a start read from the earliest.
 
@@ -112,10 +126,17 @@ def kafka_starting_offsets(starts: DataFrame) -> str:
     rows = starts.select("topic", "partition", "start_offset").collect()
     positions: dict[str, dict[str, int]] = {}
     for r in rows:
-        positions.setdefault(r["topic"], {})[str(r["partition"])] = -2 if r["start_offset"] is None else int(r["start_offset"])
+        positions.setdefault(r["topic"], {})[str(r["partition"])] = EARLIEST if r["start_offset"] is None else int(r["start_offset"])
     return json.dumps(positions, sort_keys=True)
 
 
+def continue_group(
+    spark: SparkSession, bootstrap_servers: str, topic: str, starts: DataFrame, streaming: bool = True
+) -> DataFrame:
+    """Read a Kafka topic from the positions of ``reader_start_offsets``."""
+    return read_kafka(spark, bootstrap_servers, topic, streaming, kafka_starting_offsets(starts))
+
+
 # Query entry points: each takes the folder of input tables.
 
 
@@ -133,3 +154,11 @@ def scan_from_query(spark: SparkSession, tables_dir: str, group_id: str = "inges
     """Records a new reader of ``group_id`` would read, starting at the group's commits."""
     starts = group_start_offsets(load_table(spark, tables_dir, "group_offsets"), group_id)
     return scan_from(load_records(spark, tables_dir), starts)
+
+
+def group_start_offsets_query(
+    spark: SparkSession, tables_dir: str, group_id: str = "ingest-spark", topic: str = "md.trades"
+) -> DataFrame:
+    """Start positions with which a new reader of a topic continues a consumer group."""
+    commits = load_table(spark, tables_dir, "group_offsets")
+    return reader_start_offsets(load_records(spark, tables_dir), commits, group_id, topic)

@@ -70,6 +70,13 @@ STATEMENTS = {
     "topic_publish": "frame_relay",
     "tee_sink": "frame_relay",
     "delivery_audit": "delivery_audit",
+    "symbol_vwap_daily": "symbol_vwap_daily",
+    "bar_restatements": "bar_restatements",
+    "return_correlation": "return_correlation",
+    "quarantine_daily_report": "quarantine_daily_report",
+    "trade_field_profile": "trade_field_profile",
+    "group_start_offsets": "group_start_offsets",
+    "relay_repair": "relay_repair",
     "landed_route_counts": "landed_route_counts",
     "landed_frame_ingest": "landed_frame_ingest",
 }
@@ -89,6 +96,8 @@ def statement(query: str) -> str:
         parts = ["line_text", "frame_routing"]
     else:
         parts = ["record_text", "frame_routing", "trade_views"]
+    if query == "return_correlation":
+        parts.append("minute_returns")
     return "\n".join(_read(p) for p in parts) + "\n" + _read(STATEMENTS[query])
 
 

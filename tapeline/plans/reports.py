@@ -47,19 +47,83 @@ def ohlcv_bars(trades: DataFrame) -> DataFrame:
     Open and close are the first and last trade by ``TRADE_ORDER``; VWAP is
     null when the minute's volume is zero.
     """
+    bars = trades.groupBy("symbol", utc_minute("event_time").alias("minute")).agg(*_bar_sums())
+    return bars.select("symbol", "minute", *_bar_values())
+
+
+def _bar_sums(prefix: str = "", only: F.Column | None = None) -> list[F.Column]:
+    """Aggregates of one bar, over the trades where ``only`` holds if it is given."""
+
+    def of(value: F.Column) -> F.Column:
+        return value if only is None else F.when(only, value)
+
+    price, volume, order = of(F.col("price")), F.col("volume"), of(_order_key())
+    return [
+        F.min_by("price", order).alias(f"{prefix}open"),
+        F.max(price).alias(f"{prefix}high"),
+        F.min(price).alias(f"{prefix}low"),
+        F.max_by("price", order).alias(f"{prefix}close"),
+        F.sum(of(volume)).alias(f"{prefix}volume"),
+        F.sum(price * volume).alias(f"_{prefix}pv"),
+        F.count(of(F.lit(1))).alias(f"{prefix}n_trades"),
+    ]
+
+
+def _bar_values(prefix: str = "") -> list[F.Column]:
+    """Columns of a bar from its aggregates; the average price is null without volume."""
+    volume = F.col(f"{prefix}volume")
+    vwap = F.when(volume != 0, F.col(f"_{prefix}pv") / volume).alias(f"{prefix}vwap")
+    plain = [F.col(f"{prefix}{c}") for c in ("open", "high", "low", "close", "volume")]
+    return [*plain, vwap, F.col(f"{prefix}n_trades")]
+
+
+def bar_restatements(trades: DataFrame, live_topic: str = LIVE_TOPIC) -> DataFrame:
+    """Minute bars that trades of other topics change: live trades only (``old_``), all trades (``new_``).
+
+    A minute without live trades has ``old_n_trades`` 0 and nulls in the other ``old_`` columns.
+    """
+    live = F.col("topic") == live_topic
     bars = trades.groupBy("symbol", utc_minute("event_time").alias("minute")).agg(
-        F.min_by("price", _order_key()).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", _order_key()).alias("close"),
-        F.sum("volume").alias("volume"),
-        F.sum(F.col("price") * F.col("volume")).alias("_pv"),
-        F.count(F.lit(1)).alias("n_trades"),
+        *_bar_sums("old_", live), *_bar_sums("new_")
+    )
+    changed = bars.where(F.col("new_n_trades") > F.col("old_n_trades"))
+    return changed.select("symbol", "minute", *_bar_values("old_"), *_bar_values("new_"))
+
+
+def return_correlation(filled_bars: DataFrame) -> DataFrame:
+    """Correlation of one-minute returns for each pair of symbols with two or more minutes in common.
+
+    A minute's return is its close over the close before, less 1, where that close is above 0.
+    The correlation is null when either symbol's returns are all equal in the shared minutes.
+    Symbols meet minute by minute and are summed per pair before the shuffle, so the pairs of a
+    minute are never stored.
+    """
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("minute"))
+    value = F.when(before > 0, F.col("close") / before - 1)
+    returns = filled_bars.select("symbol", "minute", value.alias("r")).where(F.col("r").isNotNull())
+    a = returns.select(F.col("symbol").alias("symbol_a"), "minute", F.col("r").alias("a"))
+    b = returns.select(F.col("symbol").alias("symbol_b"), "minute", F.col("r").alias("b"))
+    pairs = a.join(b, "minute").where(F.col("symbol_a") < F.col("symbol_b"))
+    sums = pairs.groupBy("symbol_a", "symbol_b").agg(
+        F.count(F.lit(1)).alias("n_minutes"),
+        F.covar_pop("a", "b").alias("_ab"),
+        F.stddev_pop("a").alias("_a"),
+        F.stddev_pop("b").alias("_b"),
+        ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("_vary"),
     )
-    vwap = F.when(F.col("volume") != 0, F.col("_pv") / F.col("volume"))
-    return bars.select(
-        "symbol", "minute", "open", "high", "low", "close", "volume", vwap.alias("vwap"), "n_trades"
+    spread = F.col("_a") * F.col("_b")
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_ab") / spread))
+    correlation = F.when(F.col("_vary") & (spread > 0), bounded)
+    return sums.where("n_minutes >= 2").select("symbol_a", "symbol_b", "n_minutes", correlation.alias("correlation"))
+
+
+def daily_vwap(trades: DataFrame) -> DataFrame:
+    """Volume and volume-weighted price per symbol and UTC day of trade time; null price without volume."""
+    sums = trades.groupBy("symbol", utc_day("event_time").alias("day")).agg(
+        F.sum(F.col("price") * F.col("volume")).alias("_pv"), F.sum("volume").alias("total_volume")
     )
+    vwap = F.when(F.col("total_volume") != 0, F.col("_pv") / F.col("total_volume"))
+    return sums.select("symbol", "day", vwap.alias("vwap"), "total_volume")
 
 
 def filled_minute_bars(bars: DataFrame) -> DataFrame:
@@ -469,3 +533,18 @@ def unwatched_symbols_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_reason_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected trades per symbol and reason."""
     return reject_reason_counts(load_records(spark, tables_dir))
+
+
+def bar_restatements_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute bars of watched symbols that backfilled trades change, with old and new values."""
+    return bar_restatements(_watched(spark, tables_dir, "symbol", "price", "volume", "event_time"))
+
+
+def return_correlation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of one-minute returns for every pair of watched symbols."""
+    return return_correlation(filled_minute_bars_query(spark, tables_dir))
+
+
+def symbol_vwap_daily_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily volume-weighted price per watched symbol."""
+    return daily_vwap(_watched(spark, tables_dir, "symbol", "price", "volume", "event_time"))

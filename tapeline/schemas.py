@@ -58,6 +58,11 @@ SEALED_FRAMES_DDL = (
     "data: array<struct<c: array<variant>, p: double, s: variant, t: bigint, v: double>>, type: variant>>, "
     f"seal: bigint, {CORRUPT_FIELD}: string>"
 )
+# The same with each element of ``data`` as its JSON text, or as a VARIANT.
+RAW_FRAMES_DDL, VARIANT_FRAMES_DDL = (
+    f"struct<frames: array<struct<data: array<{element}>, type: variant>>, seal: bigint, {CORRUPT_FIELD}: string>"
+    for element in ("string", "variant")
+)
 # Same idea for a bare trade object sent without an envelope.
 CHECKED_TRADE_DDL = (
     "struct<c: array<variant>, p: double, s: variant, t: bigint, v: double, "

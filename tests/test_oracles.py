@@ -65,6 +65,13 @@ FUNCTIONS = {
     "topic_publish": "tapeline.plans.publish:topic_publish_query",
     "tee_sink": "tapeline.plans.publish:tee_sink_query",
     "delivery_audit": "tapeline.plans.publish:delivery_audit_query",
+    "symbol_vwap_daily": "tapeline.plans.reports:symbol_vwap_daily_query",
+    "bar_restatements": "tapeline.plans.reports:bar_restatements_query",
+    "return_correlation": "tapeline.plans.reports:return_correlation_query",
+    "quarantine_daily_report": "tapeline.plans.archive:quarantine_daily_report_query",
+    "trade_field_profile": "tapeline.plans.archive:trade_field_profile_query",
+    "group_start_offsets": "tapeline.plans.groups:group_start_offsets_query",
+    "relay_repair": "tapeline.plans.repair:relay_repair_query",
     "landed_route_counts": "tapeline.plans.landed:landed_route_counts_query",
     "landed_frame_ingest": "tapeline.plans.landed:landed_frame_ingest_query",
 }
