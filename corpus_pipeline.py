@@ -23,9 +23,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates, and repeated rows once.
+
+    Rows repeat when id and text are equal. Left in, they would be each other's repeated text.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    kept = docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    known = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
+    return known.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tapeline.llm import embedding_dedup, licenses, mixing, near_duplicates, neighbours, packing, quality, repeated_text, token_counts, toxicity
 
 SCHEMA = "doc_id bigint, text string, source string, score string"
@@ -85,6 +86,17 @@ def test_repeated_text(docs, rows, empty, monkeypatch, most_runs):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_repeated_rows_leave_one_document(spark, tmp_path):
+    rng, path = random.Random(8), str(tmp_path / "documents.parquet")
+    long, other, nameless = (" ".join(words(rng, 80)) for _ in range(3))
+    rows = [(1, long, "s0", 0), (1, long, "s0", 0), (2, other, "s1", 0), (None, nameless, "s1", 0), (None, nameless, "s1", 0)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars bigint").write.parquet(path)
+    docs = spark.read.parquet(path)
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.remove_repeated_text):
+        docs = stage(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == {(1, long): 1, (2, other): 1, (None, nameless): 2}
+
+
 def test_mix_reaches_its_targets(docs, rows, empty):
     mix = mixing.mix_sources(docs, [3, 1, 2]).collect()
     taken, target = defaultdict(int), {}
