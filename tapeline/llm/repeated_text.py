@@ -17,6 +17,7 @@ corpus. Sorting all suffixes of a corpus at once is neither possible in a task n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,11 @@ from tapeline.llm.text import batches, prefix_hashes, span_hashes
 SHARD_BYTES = 32 << 20
 #: Bytes of text that one suffix array covers, when anchors are rare enough.
 ARRAY_BYTES = 1 << 20
-#: With more runs than this, an anchor's windows are split by their distance from the anchor.
+#: With more runs than this, an anchor's windows are split by their distance from the anchor, into
+#: parts of at most SPLIT windows, and by the bytes that all windows of a part have.
 MOST_RUNS, SPLIT = 2000, 8
+#: Windows that the runs of an anchor may bring together in one part; for more runs, parts are smaller.
+PART_WINDOWS = 400_000
 
 RUN = np.dtype([("hash", "<u8"), ("digest", "<u8"), ("start", "<i4"), ("more", "<i2"), ("lead", "<i2"), ("row", "<i4")])
 
@@ -236,12 +240,18 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 for run in own:
                     start, end = run["start"], run["start"] + run["more"] + 1
                     # Equal windows are equally far from their anchor, so a frequent one can be split by that.
-                    step = SPLIT if run["different"] > MOST_RUNS else length
+                    # They also agree in the bytes that all windows of a part have, which spreads a line amid many texts.
+                    frequent = run["different"] > MOST_RUNS
+                    step = max(1, min(SPLIT, length, PART_WINDOWS // run["different"])) if frequent else length
                     anchor = start + run["lead"]
                     while start < end:
                         part = (anchor - start) // step
                         stop = min(end, anchor - part * step + 1)
-                        key = run["anchor"] ^ part
+                        key = run["anchor"]
+                        if frequent:
+                            common = text[anchor - part * step : anchor - (part + 1) * step + 1 + length]
+                            name = blake2b(common, digest_size=8, key=b"%d %d" % (key, part)).digest()
+                            key = int.from_bytes(name, "little", signed=True)
                         out.append((key, doc_id, start, stop - start - 1, bytes(text[start : stop - 1 + length])))
                         start = stop
             for i in range(0, len(out), 4096):

@@ -86,6 +86,29 @@ def test_repeated_text(docs, rows, empty, monkeypatch, most_runs):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("size, part_windows", [(120, 10_000), (197, 1)])
+def test_texts_around_a_frequent_line_are_compared_apart(spark, tmp_path, monkeypatch, size, part_windows):
+    rng, path, compare = random.Random(9), str(tmp_path / "documents.parquet"), repeated_text._compare_texts
+    line = " ".join(words(rng, 80))[:size]
+    rows = [(i, f"{' '.join(words(rng, 50))}\n{line}\n{' '.join(words(rng, 50))}") for i in range(300)]
+    rows[7] = (7, rows[8][1][20:-20])
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(path)
+
+    def compare_few(table, length):
+        assert max(Counter(table["anchor"].to_pylist()).values()) <= 100  # as many as stay together by MOST_RUNS
+        return compare(table, length)
+
+    monkeypatch.setattr(repeated_text, "MOST_RUNS", 100)
+    monkeypatch.setattr(repeated_text, "PART_WINDOWS", part_windows, raising=False)
+    monkeypatch.setattr(repeated_text, "_compare_texts", compare_few)
+    found = {r.doc_id: r.n_removed for r in repeated_text.remove_repeats(spark.read.parquet(path)).collect() if r.n_removed}
+    seen, expected = Counter(t[k : k + 200] for _, t in rows for k in range(len(t) - 199)), {}
+    for i, t in rows:
+        gone = {b for k in range(len(t) - 199) if seen[t[k : k + 200]] > 1 for b in range(k, k + 200)}
+        expected |= {i: len(gone)} if gone else {}
+    assert found == expected and found[7] == len(rows[7][1])
+
+
 def test_repeated_rows_leave_one_document(spark, tmp_path):
     rng, path = random.Random(8), str(tmp_path / "documents.parquet")
     long, other, nameless = (" ".join(words(rng, 80)) for _ in range(3))
