@@ -34,6 +34,33 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "CC-BY-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
+    "All rights reserved": "All rights reserved.",
+    "CC-BY-4.0 short": "Licensed under CC BY 4.0",
+    "CC-BY-SA-4.0 short": "Licensed under CC BY-SA 4.0",
+    "CC-BY-ND-4.0 short": "Licensed under CC BY-ND 4.0",
+    "CC-BY-NC-SA-4.0 short": "Licensed under CC BY-NC-SA 4.0",
+    "CC-BY-NC-ND-4.0 short": "Licensed under CC BY-NC-ND 4.0",
+    "CC-BY-NC-4.0 long": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC-BY-ND-4.0": "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "CC-BY-NC-SA-4.0": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "CC-BY-NC-ND-4.0": "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    "CC0-1.0": "Licensed under CC0 1.0",
+    "CC0-1.0 name": "CC0 1.0 Universal",
+    "CC0-1.0 text": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+    "this work",
+    "GPL-2.0": "licensed under the GNU General Public License, version 2",
+    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
+    "LGPL-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
+    "LGPL header": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+    "published by the Free Software Foundation",
+    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
+    "AGPL header": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+    "published by the Free Software Foundation",
+    "ISC": "Released under the ISC License",
+    "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "BSD short": "Released under the BSD License",
+    "MPL-2.0 short": "licensed under the Mozilla Public License, version 2.0",
 }
 
 WIDTH = 3
@@ -74,7 +101,8 @@ def scan_notices(docs: DataFrame, notices: DataFrame, least_share: float = 0.75)
     """``doc_id, name, share`` for every notice (``name, text``) that a document holds.
 
     ``share`` is the part of the notice's distinct shingles that the document has, ``least_share`` at
-    least. Whole texts are searched. Null and empty texts hold none, notices of fewer than three
+    least. A notice goes when all that the document has of it also belongs to another that it holds more
+    fully, as with two versions of one licence. Whole texts are searched. Null and empty texts hold none, notices of fewer than three
     words are never found, and repeated rows are reported once each. ``notices`` is a small table:
     all its shingles are compared with each text in place, so texts are neither exploded nor shuffled.
     """
@@ -98,15 +126,26 @@ def scan_notices(docs: DataFrame, notices: DataFrame, least_share: float = 0.75)
     proposed = hashed.select("doc_id", "shingles", _once(hits).alias("hits"))
     proposed = proposed.select("doc_id", "shingles", F.col("hits.short").alias("short_hits"), F.col("hits.long").alias("long_hits"))
     proposed = proposed.where((F.size("short_hits") > 0) | (F.size("long_hits") > 0))
-    checks = []
+    shares = []
     for r in rows:
         wanted, keys = array(r.wanted), array(r["keys"])
         share = F.size(F.array_intersect(wanted, F.col("shingles"))) / F.lit(len(r.wanted))
         hit = F.arrays_overlap(keys, F.col("short_hits" if r.short else "long_hits"))
-        checks.append(F.struct(F.lit(r.name).alias("name"), F.when(hit, share).otherwise(0.0).alias("share")))
-    if not checks:
+        shares.append(F.when(hit, share).otherwise(0.0))
+    if not shares:
         return docs.select("doc_id", F.lit("").alias("name"), F.lit(0.0).alias("share")).limit(0)
-    found = proposed.select("doc_id", F.explode(F.filter(F.array(*checks), lambda c: c["share"] >= least_share)).alias("hit"))
+    proposed = proposed.select("doc_id", "shingles", _once(F.array(*shares)).alias("shares"))
+    proposed = proposed.where(F.array_max("shares") >= least_share)
+    checks = []
+    for i, r in enumerate(rows):
+        share, wanted = F.get("shares", F.lit(i)), set(r.wanted)
+        holds = share >= least_share
+        for k, other in enumerate(rows):
+            own = wanted - set(other.wanted)
+            if k != i and len(own) <= (1 - least_share) * len(wanted):
+                holds &= (share >= F.get("shares", F.lit(k))) | F.arrays_overlap(array(own), "shingles")
+        checks.append(F.when(holds, F.struct(F.lit(r.name).alias("name"), share.alias("share"))))
+    found = proposed.select("doc_id", F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("hit"))
     return found.select("doc_id", "hit.name", "hit.share")
 
 

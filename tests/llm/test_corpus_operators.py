@@ -169,6 +169,18 @@ def test_licences(spark, docs):
     assert {(r.doc_id, r.name) for r in found.collect()} == {(1, "MIT"), (2, "MIT text")}
 
 
+def test_each_notice_is_found_by_its_own_name(spark):
+    notices = spark.createDataFrame([*licenses.NOTICES.items()], "name string, text string")
+    # Invented documents that end with a customary notice.
+    lines = [(name, f"some words\n{text}") for name, text in licenses.NOTICES.items()]
+    lines += [("All rights reserved", "(c) A. Nobody. All rights reserved."), ("CC-BY-4.0 short", "Licensed under CC BY 4.0.")]
+    lines += [("LGPL-3.0", "It is licensed under the GNU Lesser General Public License, version 3."), ("CC0-1.0", "Licensed under CC0 1.0.")]
+    found = defaultdict(set)
+    for r in licenses.scan_notices(spark.createDataFrame([*enumerate(t for _, t in lines)], "doc_id bigint, text string"), notices).collect():
+        found[r.doc_id].add(r.name)
+    assert found == {i: {name} for i, (name, _) in enumerate(lines)}
+
+
 def test_vectors_against_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 16))
