@@ -1,9 +1,9 @@
 """Find licence notices in documents with DataFrame functions alone.
 
 Texts and notices are read as lower-case words without ASCII punctuation and compared by hashed
-three-word shingles. Overlapping windows of a text and all windows of a notice have MinHash values;
-a value in common proposes the notice. The share of the notice's shingles that the text holds
-decides. Short notices have windows of a single shingle.
+three-word shingles. All windows of a text and of a notice have MinHash values; a value in common
+proposes the notice. The share of the notice's shingles that the text holds decides. Short notices
+have windows of a single shingle.
 """
 
 from __future__ import annotations
@@ -64,11 +64,10 @@ NOTICES = {
 }
 
 WIDTH = 3
-#: Shingles in a window, windows' distance in a text, and values of a window. Each value agrees with
-#: the chance of the windows' similarity s, so one of four does with 1 - (1 - s) ** 4: 0.996 at 0.75.
-WINDOW, STEP, BANDS = 12, 6, 4
-#: Numbers that turn one hash into the ranks of several orders.
-ORDERS = [0x0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x14057B7EF767814F]
+#: Notices with fewer shingles than SHORT have windows of one shingle. Changing, adding or leaving out
+#: words breaks two or more shingles in a row, so where three quarters of SHORT or more are left, WINDOW
+#: of them follow each other, and that window has the same value in the text and in the notice.
+SHORT, WINDOW = 12, 4
 
 
 def _once(value: Column) -> Column:
@@ -89,12 +88,10 @@ def _shingles(words: str) -> Column:
     return F.when(ends >= 0, F.transform(F.sequence(F.lit(0), ends), hashed)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _signatures(shingles: str, step: int) -> Column:
-    """MinHash values of the windows that start every ``step`` shingles, mixed with their order."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(shingles) - WINDOW + 1, F.lit(1)), F.lit(step))
-    window = lambda i: F.slice(shingles, i, WINDOW)
-    least = lambda i, order: F.array_min(F.transform(window(i), lambda h: h.bitwiseXOR(F.lit(order))))
-    return F.flatten(F.transform(starts, lambda i: F.array(*(least(i, order) for order in ORDERS[:BANDS]))))
+def _signatures(shingles: str) -> Column:
+    """MinHash value of the window that starts at each shingle, up to the last whole window."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(shingles) - WINDOW + 1, F.lit(1)))
+    return F.transform(starts, lambda i: F.array_min(F.slice(shingles, i, WINDOW)))
 
 
 def scan_notices(docs: DataFrame, notices: DataFrame, least_share: float = 0.75) -> DataFrame:
@@ -110,8 +107,8 @@ def scan_notices(docs: DataFrame, notices: DataFrame, least_share: float = 0.75)
         "name", F.array_distinct(_shingles("words")).alias("wanted"), _shingles("words").alias("all")
     )
     known = known.where(F.size("wanted") > 0)
-    short = F.size("all") < WINDOW
-    known = known.select("name", "wanted", short.alias("short"), F.when(short, F.col("wanted")).otherwise(_signatures("all", 1)).alias("keys"))
+    short = F.size("all") < SHORT
+    known = known.select("name", "wanted", short.alias("short"), F.when(short, F.col("wanted")).otherwise(_signatures("all")).alias("keys"))
     rows = known.collect()  # one row a notice
     array = lambda values: F.array(*map(F.lit, sorted(set(values)))).cast("array<bigint>")
     short_keys = array(k for r in rows if r.short for k in r["keys"])
@@ -121,7 +118,7 @@ def scan_notices(docs: DataFrame, notices: DataFrame, least_share: float = 0.75)
     hashed = hashed.select("doc_id", _once(_shingles("words")).alias("shingles"))
     hits = F.struct(
         F.array_intersect(short_keys, "shingles").alias("short"),
-        F.array_intersect(long_keys, _signatures("shingles", STEP)).alias("long"),
+        F.array_intersect(long_keys, _signatures("shingles")).alias("long"),
     )
     proposed = hashed.select("doc_id", "shingles", _once(hits).alias("hits"))
     proposed = proposed.select("doc_id", "shingles", F.col("hits.short").alias("short_hits"), F.col("hits.long").alias("long_hits"))

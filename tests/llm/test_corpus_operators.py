@@ -181,6 +181,17 @@ def test_each_notice_is_found_by_its_own_name(spark):
     assert found == {i: {name} for i, (name, _) in enumerate(lines)}
 
 
+def test_notices_with_a_changed_word_are_found_at_the_end(spark):
+    rng, notice, texts = random.Random(4), licenses.NOTICES["MPL-2.0"].split(), []
+    for i in range(1500):  # invented documents
+        copy = notice[:]
+        copy[i % len(copy)] = f"changed{i}"
+        texts.append((i, " ".join(words(rng, 20 + i % 7) + copy)))
+    notices = spark.createDataFrame([("MPL-2.0", " ".join(notice))], "name string, text string")
+    found = licenses.scan_notices(spark.createDataFrame(texts, "doc_id bigint, text string"), notices)
+    assert {r.doc_id for r in found.where("share >= 0.75").collect()} == set(range(1500))
+
+
 def test_vectors_against_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 16))
