@@ -37,3 +37,26 @@ def held_out(doc_id: Column) -> Column:
 def total_bytes(docs: DataFrame) -> int:
     """Bytes of all texts, to size the shards of a shuffle."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def split_hot_keys(
+    rows: DataFrame, table: DataFrame, key: str, counts: DataFrame, deal_by: Column, most_hot: int = 1000
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``key_part`` to both sides of a join, so that joining on ``key`` and ``key_part`` splits frequent keys.
+
+    ``counts`` has ``key`` and ``copies``, the number of ``rows`` with that key. A key that holds more than
+    one row in ``most_hot`` is dealt by ``deal_by`` to parts of about that share, and its rows of ``table``
+    are repeated for each part. Such keys are fewer than ``most_hot``, whatever the size of the input, so
+    they are broadcast.
+    """
+    share = max((counts.agg(F.sum("copies")).first()[0] or 0) / most_hot, 1)
+    hot = counts.where(F.col("copies") > share).select(
+        F.col(key).alias("hot key"), F.ceil(F.col("copies") / share).cast("int").alias("parts")
+    )
+    parts = F.coalesce("parts", F.lit(1))
+
+    def with_parts(side: DataFrame, part: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), F.col(key) == F.col("hot key"), "left").select(*side.columns, part.alias("key_part"))
+
+    dealt = with_parts(rows, F.pmod(F.xxhash64(deal_by), parts).cast("int"))
+    return dealt, with_parts(table, F.explode(F.sequence(F.lit(0), parts - 1)))
