@@ -9,6 +9,7 @@ group builds its subtrees on its own. The counts of the extended prefixes are kn
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.common import read_table, split_hot_keys, stored
-from tapeline.llm.text import LOWER, batches
+from tapeline.llm.text import LOWER, batches, mix, prefix_hashes, span_hashes
 
 #: Kind of each byte: 0 in a word, 1 between words, 2 where a piece of text ends.
 _KIND = np.zeros(256, np.uint8)
@@ -29,11 +30,11 @@ _KIND[np.frombuffer(b".,;:!?\n\v\f\r", np.uint8)] = 2
 RUN_BYTES = 4 << 20
 
 
-def _word_codes(texts: pa.Array) -> Iterator[tuple[int, int, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """The words of runs of texts: ``first, last, words, code, piece, row``.
+def _word_codes(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The words of runs of texts: ``words, hashes, code, piece, row``.
 
-    ``words`` are the different words of texts ``first`` to ``last``; for each word in order of occurrence
-    ``code`` is its index there, ``piece`` numbers the piece that holds it and ``row`` the text.
+    ``words`` are the different words of a run and ``hashes`` their hashes; for each word in order of
+    occurrence ``code`` is its index there, ``piece`` numbers the piece that holds it and ``row`` the text.
     """
     for first, last, data, offsets in batches(texts, RUN_BYTES):
         row = np.repeat(np.arange(last - first), np.diff(offsets))
@@ -47,10 +48,18 @@ def _word_codes(texts: pa.Array) -> Iterator[tuple[int, int, pa.Array, np.ndarra
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(letters)])
         coded = words.dictionary_encode()
         text_starts = offsets[:-1] + np.arange(last - first)
-        yield (
-            first, last, coded.dictionary, coded.indices.to_numpy().astype(np.int64),
-            np.cumsum(kind == 2)[starts], np.searchsorted(text_starts, starts, "right") - 1,
-        )
+        code = coded.indices.to_numpy().astype(np.int64)
+        shown = _first_rows(code, len(coded.dictionary))
+        hashes = span_hashes(prefix_hashes(letters), at[shown], at[shown + 1])
+        row = first + np.searchsorted(text_starts, starts, "right") - 1
+        yield coded.dictionary, hashes, code, np.cumsum(kind == 2)[starts], row
+
+
+def _first_rows(code: np.ndarray, n: int) -> np.ndarray:
+    """First row of each of the codes 0 to ``n - 1``."""
+    first = np.zeros(n, np.int64)
+    first[code[::-1]] = np.arange(len(code))[::-1]
+    return first
 
 
 def _numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,9 +69,7 @@ def _numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         low = column.min(initial=0)
         code = np.unique(code * (column.max(initial=0) - low + 1) + column - low, return_inverse=True)[1]
     count = np.bincount(code)
-    first = np.zeros(len(count), np.int64)
-    first[code[::-1]] = np.arange(len(code))[::-1]
-    return first, code, count
+    return _first_rows(code, len(count)), code, count
 
 
 class Frequent:
@@ -87,39 +94,90 @@ class Frequent:
         return found
 
 
-def _suffixes(batches_: Iterator[pa.RecordBatch], depth: int, frequent: Frequent, least: int) -> Iterator[pa.RecordBatch]:
-    """Count the suffixes of ``depth`` words of each run of texts, by language.
+class Suffixes:
+    """The different suffixes of ``depth`` words in a run of texts, by language.
 
-    Left out are suffixes that add nothing: those whose first ``least`` words aren't all there or aren't a
-    frequent prefix. ``fixed`` is the number of words by which a suffix is assigned to a group.
+    Left out are those that add nothing: their first ``least`` words aren't all there or aren't a frequent
+    prefix. ``columns`` holds the codes of their words, -1 where a piece ends, ``fixed`` the number of words
+    by which a suffix is assigned to a group and ``count`` its occurrences.
     """
-    for batch in batches_:
+
+    def __init__(self, langs: pa.DictionaryArray, run: tuple, depth: int, frequent: Frequent, least: int):
+        self.words, self.hashes, code, piece, row = run
+        self.langs, lang, columns = langs.dictionary, langs.indices.to_numpy()[row].astype(np.int64), [code]
+        for k in range(1, depth):
+            after, where = np.full(len(code), -1), np.full(len(code), -1)
+            after[: max(len(code) - k, 0)], where[: max(len(code) - k, 0)] = code[k:], piece[k:]
+            columns.append(np.where(where == piece, after, -1))
+        some, _, count = _numbered(lang, *columns)
+        lang, columns = lang[some], [c[some] for c in columns]
+        fixed, extended = np.ones(len(some), np.int32), np.ones(len(some), bool)
+        for k in range(1, len(frequent.prefixes) + 1):
+            extended &= frequent.among(self.langs, self.words, lang, columns[:k])
+            fixed += extended
+        keep = np.flatnonzero((fixed >= least) & (np.stack(columns)[fixed - 1, np.arange(len(some))] >= 0))
+        self.lang, self.columns, self.fixed, self.count = lang[keep], [c[keep] for c in columns], fixed[keep], count[keep]
+
+    def spelled(self) -> list[pa.Array]:
+        """The words of the suffixes, null where a piece ends."""
+        return [self.words.take(pa.array(c, pa.int64(), mask=c < 0)).cast(pa.string()) for c in self.columns]
+
+    def groups(self, n: int) -> np.ndarray:
+        """A group from 0 to ``n - 1`` for each suffix, the same for all with equal fixed words."""
+        names = np.array([zlib.crc32(name.encode()) for name in self.langs.to_pylist()], np.uint64)
+        group = mix(names[self.lang])
+        for k, column in enumerate(self.columns):
+            group = np.where(self.fixed > k, mix(group ^ self.hashes[column]), group)
+        return (group % np.uint64(n)).astype(np.int64)
+
+
+def _runs(rows: Iterator[pa.RecordBatch], depth: int, frequent: Frequent, least: int) -> Iterator[Suffixes]:
+    for batch in rows:
         langs = batch["lang"].dictionary_encode()
-        for first, _, words, code, piece, row in _word_codes(batch["text"]):
-            lang = langs.indices.to_numpy()[first + row]
-            columns = [code]
-            for k in range(1, depth):
-                after, where = np.full(len(code), -1), np.full(len(code), -1)
-                after[: max(len(code) - k, 0)], where[: max(len(code) - k, 0)] = code[k:], piece[k:]
-                columns.append(np.where(where == piece, after, -1))
-            some, _, count = _numbered(lang, *columns)
-            lang, columns = lang[some], [c[some] for c in columns]
-            fixed, open_ = np.ones(len(some), np.int32), np.ones(len(some), bool)
-            for k in range(1, len(frequent.prefixes) + 1):
-                open_ &= frequent.among(langs.dictionary, words, lang, columns[:k])
-                fixed += open_
-            keep = np.flatnonzero((fixed >= least) & (np.stack(columns)[np.minimum(fixed, depth) - 1, np.arange(len(some))] >= 0))
-            texts = [words.take(pa.array(c[keep], pa.int64(), mask=c[keep] < 0)).cast(pa.string()) for c in columns]
-            names = langs.dictionary.take(pa.array(lang[keep])).cast(pa.string())
+        for run in _word_codes(batch["text"]):
+            found = Suffixes(langs, run, depth, frequent, least)
+            if len(found.count):
+                yield found
+
+
+def prefix_counts(texts: DataFrame, depth: int, frequent: Frequent) -> DataFrame:
+    """``lang, w1, ..., n``: occurrences of phrases of ``depth`` words that extend a frequent prefix."""
+    keys = [f"w{k + 1}" for k in range(depth)]
+
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _runs(rows, depth, frequent, depth):
+            langs = found.langs.take(pa.array(found.lang)).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([langs, *found.spelled(), pa.array(found.count)], ["lang", *keys, "n"])
+
+    counted = texts.mapInArrow(count, f"lang string, {', '.join(f'{key} string' for key in keys)}, n bigint")
+    return counted.groupBy("lang", *keys).agg(F.sum("n").alias("n"))
+
+
+def grouped_suffixes(texts: DataFrame, depth: int, frequent: Frequent, groups: int) -> DataFrame:
+    """All suffixes by group. Those of a run of texts that go to the same place share a row.
+
+    Such a row has the suffixes as lines, which no word can break, with their occurrences in ``counts``.
+    """
+
+    def pack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _runs(rows, depth, frequent, 1):
+            group = found.groups(groups)
+            order = np.lexsort((*found.columns[::-1], found.fixed, found.lang, group))
+            place = np.stack([group, found.lang, found.fixed])[:, order]
+            starts = np.flatnonzero(np.concatenate(([True], (place[:, 1:] != place[:, :-1]).any(0))))
+            ends = pa.array(np.append(starts, len(order)), pa.int32())
+            lines = pc.binary_join_element_wise(*found.spelled(), " ", null_handling="skip").take(pa.array(order))
+            group, lang, fixed = place[:, starts]
             yield pa.RecordBatch.from_arrays(
-                [names, *texts, pa.array(fixed[keep]), pa.array(count[keep])],
-                ["lang", *[f"w{k + 1}" for k in range(depth)], "fixed", "n"],
+                [
+                    pa.array(group), found.langs.take(pa.array(lang)).cast(pa.string()), pa.array(fixed.astype(np.int32)),
+                    pc.binary_join(pa.ListArray.from_arrays(ends, lines), "\n"),
+                    pa.ListArray.from_arrays(ends, pa.array(found.count[order].astype(np.int32))),
+                ],
+                ["group", "lang", "fixed", "suffixes", "counts"],
             )
 
-
-def _scan(texts: DataFrame, depth: int, frequent: Frequent, least: int) -> DataFrame:
-    schema = f"lang string, {', '.join(f'w{k + 1} string' for k in range(depth))}, fixed int, n bigint"
-    return texts.mapInArrow(lambda rows: _suffixes(rows, depth, frequent, least), schema)
+    return texts.mapInArrow(pack, "group bigint, lang string, fixed int, suffixes string, counts array<int>")
 
 
 def phrase_counts(
@@ -140,8 +198,7 @@ def phrase_counts(
     frequent, extended, sizes = Frequent(), [], None
     for depth in range(1, longest):
         keys = ["lang", *[f"w{k + 1}" for k in range(depth)]]
-        counts = _scan(texts, depth, frequent, depth).groupBy(*keys).agg(F.sum("n").alias("n"))
-        counts = stored(counts, "phrases")
+        counts = stored(prefix_counts(texts, depth, frequent), "phrases")
         if sizes is None:
             sizes = stored(counts.groupBy("lang").agg(F.sum("n").alias("words")), "phrases")
             total = sizes.agg(F.sum("words")).first()[0] or 0
@@ -150,28 +207,34 @@ def phrase_counts(
         frequent.prefixes.append({tuple(row) for row in over.select(*keys).toLocalIterator()})
         extended.append(over.select("lang", F.concat_ws(" ", *keys[1:]).alias("phrase"), F.lit(depth).alias("length"), "n"))
 
-    words = [f"w{k + 1}" for k in range(longest)]
-    prefix = F.slice(F.array("lang", *words), 1, F.col("fixed") + 1)
-    suffixes = _scan(texts, longest, frequent, 1).withColumn("group", F.pmod(F.xxhash64(prefix), F.lit(2 * total // budget + 1)))
-
     def subtrees(table: pa.Table) -> pa.Table:
         """Phrases of a group with enough leaves below their nodes."""
-        coded = [table[c].combine_chunks().dictionary_encode() for c in ("lang", *words)]
-        codes = [pc.fill_null(c.indices, -1).to_numpy() for c in coded]
-        fixed, leaves, found = table["fixed"].to_numpy(), table["n"].to_numpy(), []
-        for length in range(1, longest + 1):
-            under = np.flatnonzero((fixed <= length) & (codes[length] >= 0))
-            if not len(under):
-                continue
-            first, node, _ = _numbered(*[c[under] for c in codes[: length + 1]])
+        lines = pc.split_pattern(table["suffixes"].combine_chunks(), "\n")
+        row = np.repeat(np.arange(len(table)), pc.list_value_length(lines).to_numpy())
+        words = pc.split_pattern(lines.flatten(), " ")
+        length, spelled = pc.list_value_length(words).to_numpy(), words.flatten().dictionary_encode()
+        first_word = np.cumsum(length) - length
+        langs = table["lang"].combine_chunks().dictionary_encode()
+        columns, fixed = [langs.indices.to_numpy()[row]], table["fixed"].to_numpy()[row]
+        leaves, found = table["counts"].combine_chunks().flatten().to_numpy(), []
+        for k in range(longest):
+            code = np.append(spelled.indices.to_numpy(), -1)
+            columns.append(code[np.where(length > k, first_word + k, -1)])
+            under = np.flatnonzero((fixed <= k + 1) & (length > k))
+            first, node, _ = _numbered(*[c[under] for c in columns])
             n = np.zeros(len(first), np.int64)
             np.add.at(n, node, leaves[under])
-            rows = table.take(pa.array(under[first[n >= least_count]]))
-            phrase = pc.binary_join_element_wise(*[rows[c] for c in words[:length]], " ") if len(rows) else pa.array([], pa.string())
-            found.append(pa.table({"lang": rows["lang"], "phrase": phrase, "length": pa.array([length] * len(rows), pa.int32()), "n": n[n >= least_count]}))
-        return pa.concat_tables(found) if found else pa.table({"lang": [], "phrase": [], "length": [], "n": []}, schema)
-
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("length", pa.int32()), ("n", pa.int64())])
+            enough = under[first[n >= least_count]]
+            parts = [spelled.dictionary.take(pa.array(c[enough])) for c in columns[1:]]
+            found.append(pa.table({
+                "lang": langs.dictionary.take(pa.array(columns[0][enough])),
+                "phrase": pc.binary_join_element_wise(*parts, " "),
+                "length": pa.array(np.full(len(enough), k + 1, np.int32)),
+                "n": n[n >= least_count],
+            }))
+        return pa.concat_tables(found)
+
+    suffixes = grouped_suffixes(texts, longest, frequent, 2 * total // budget + 1)
     phrases = suffixes.groupBy("group").applyInArrow(subtrees, "lang string, phrase string, length int, n bigint")
     for prefixes in extended:
         phrases = phrases.union(prefixes.where(F.col("n") >= least_count))
