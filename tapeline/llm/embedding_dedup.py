@@ -1,8 +1,9 @@
 """Near-duplicate removal on embeddings.
 
-Spherical k-means assigns each vector to its nearest cell, and also to cells almost as near, so that
-close vectors on either side of a border meet. Blocks of a cell's vectors are compared by matrix
-products, linked vectors form groups, and one vector of each group is kept.
+Spherical k-means gives each vector a home, its nearest cell, and makes it a member of all cells almost
+as near, so that close vectors on either side of a border meet. The vectors at home in a cell are
+compared with its members by matrix products, in blocks. Linked vectors form groups, and one vector of
+each group is kept.
 """
 
 from __future__ import annotations
@@ -44,18 +45,20 @@ def near_duplicates(
     margin: float = 0.25,
     cell_rows: int = 1000,
     most_cells: int = 4096,
-    block_rows: int = 1000,
+    home_rows: int = 3000,
+    member_rows: int = 8000,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id, embedding``).
 
     ``n_links`` is the number of other vectors found with a cosine of ``least_cosine`` or more. A
-    vector joins every cell whose centre is within ``margin`` of its nearest one by cosine; that is
-    over three standard deviations of how far the two members of a barely linked pair lie apart in
-    one direction of 64. Centres are fitted on at most 16 vectors a cell and ``most_cells`` cells;
-    larger cells are compared in blocks of about ``block_rows``, so no task holds a whole cell.
-    Vectors that can't be compared (see ``usable``) have no links. Repeated ids count as one.
+    vector is a member of every cell whose centre is within ``margin`` of its nearest one by cosine; that
+    is over three standard deviations of how far the two members of a barely linked pair lie apart in
+    one direction of 64. Centres are fitted on at most 16 vectors a cell and ``most_cells`` cells. A task
+    compares about ``home_rows`` vectors with ``member_rows`` members, so none holds a whole cell.
+    Vectors that can't be compared (see ``usable``) and rows without an id have no links and are kept.
+    Repeated ids count as one.
     """
-    rows = stored(usable(vectors).dropDuplicates(["vec_id"]), "near_duplicates")
+    rows = stored(usable(vectors.where("vec_id IS NOT NULL")).dropDuplicates(["vec_id"]), "near_duplicates")
     # Equal vectors are compared once, with their number.
     distinct = stored(rows.groupBy("embedding").agg(F.min("vec_id").alias("chosen"), F.count("*").alias("copies")), "near_duplicates")
     n = distinct.count()
@@ -74,47 +77,45 @@ def near_duplicates(
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home, pa.int32()), cells], [*part.schema.names, "home", "cells"])
 
     placed = stored(distinct.mapInArrow(assign, with_fields(distinct.schema, "home int, cells array<int>")), "near_duplicates")
-    members = placed.withColumn("cell", F.explode("cells"))
-    blocks = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    members = members.join(F.broadcast(blocks), "cell")  # at most most_cells rows
+    members = placed.select("chosen", "copies", "embedding", F.explode("cells").alias("cell"), F.lit(False).alias("at_home"))
+    homes = placed.select("chosen", "copies", "embedding", F.col("home").alias("cell"), F.lit(True).alias("at_home"))
+    sizes = placed.select("home", F.explode("cells").alias("cell")).groupBy("cell").agg(
+        F.ceil(F.count_if(F.col("home") == F.col("cell")) / home_rows).cast("int").alias("home_blocks"),
+        F.ceil(F.count("*") / member_rows).cast("int").alias("member_blocks"),
+    )
     # Each pair of blocks is one task; a row goes to every pair that holds its block.
-    members = members.withColumn("block", F.pmod(F.xxhash64("chosen"), F.col("blocks")).cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    rows_of_cells = homes.union(members).join(F.broadcast(sizes), "cell")  # sizes has at most most_cells rows
+    own, other = (F.when(F.col("at_home"), F.col(a)).otherwise(F.col(b)) for a, b in (("home_blocks", "member_blocks"), ("member_blocks", "home_blocks")))
+    rows_of_cells = rows_of_cells.withColumn("own", F.pmod(F.xxhash64("chosen"), own).cast("int")).where(other > 0)
+    rows_of_cells = rows_of_cells.withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
+    home_block, member_block = (F.when(F.col("at_home") == x, F.col("own")).otherwise(F.col("other")) for x in (True, False))
+    rows_of_cells = rows_of_cells.select("chosen", "copies", "embedding", "at_home", "cell", home_block.alias("home_block"), member_block.alias("member_block"))
 
     def compare(table: pa.Table) -> pa.Table:
-        cell, low, high = (table[c][0].as_py() for c in ("cell", "low", "high"))
-        unit, block = _unit(matrix(table["embedding"])), table["block"].to_numpy()
-        home, copies, ids = (table[c].to_numpy() for c in ("home", "copies", "chosen"))
-        a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        linked = unit[a] @ unit[b].T >= least_cosine
-        if low == high:
-            np.fill_diagonal(linked, False)
-        # Two vectors may meet in several cells. Their pair counts in the least cell they share.
-        lists = table["cells"].combine_chunks()
-        row = np.repeat(np.arange(len(table)), np.diff(lists.offsets.to_numpy()))
-        named, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        inside = np.zeros((len(table), len(named)), np.float32)
-        inside[row[named[column] < cell], column[named[column] < cell]] = 1
-        linked &= inside[a] @ inside[b].T == 0
-        count = np.zeros(len(table), np.int64)
-        count[a] += linked @ copies[b]
-        if low != high:
-            count[b] += copies[a] @ linked
-        # One link to the least vector of each local group keeps the groups connected.
-        x, y = np.nonzero(linked)
-        x, y, least = a[x], b[y], ids.copy()
-        while True:
-            before = least.copy()
-            np.minimum.at(least, x, before[y])
-            np.minimum.at(least, y, before[x])
-            if (least == before).all():
-                break
-        some = np.flatnonzero(count)
-        return pa.table({"chosen": ids[some], "least": least[some], "links": count[some]})
+        unit, at_home = _unit(matrix(table["embedding"])), table["at_home"].to_numpy()
+        copies, ids = table["copies"].to_numpy(), table["chosen"].to_numpy()
+        homes, members = np.flatnonzero(at_home), np.flatnonzero(~at_home)
+        found = []
+        for part in np.array_split(homes, len(homes) // 500 + 1):
+            linked = unit[part] @ unit[members].T >= least_cosine
+            linked &= ids[part, None] != ids[members]
+            count = linked @ copies[members]
+            found.append((ids[part[count > 0]], ids[part[count > 0]], count[count > 0]))
+            # One link to the least vector of each local group keeps the groups connected.
+            x, y = np.nonzero(linked)
+            x, y, least = part[x], members[y], ids.copy()
+            while True:
+                before = least.copy()
+                np.minimum.at(least, x, before[y])
+                np.minimum.at(least, y, before[x])
+                if (least == before).all():
+                    break
+            some = np.flatnonzero(least != ids)
+            found.append((ids[some], least[some], np.zeros(len(some), np.int64)))
+        return pa.table(dict(zip(("chosen", "least", "links"), map(np.concatenate, zip(*found)))))
 
     id_type = vectors.schema["vec_id"].dataType.simpleString()
-    found = members.groupBy("cell", "low", "high").applyInArrow(compare, f"chosen {id_type}, least {id_type}, links bigint")
+    found = rows_of_cells.groupBy("cell", "home_block", "member_block").applyInArrow(compare, f"chosen {id_type}, least {id_type}, links bigint")
     found = stored(found, "near_duplicates")
     groups = components(found.select(F.col("chosen").alias("a"), F.col("least").alias("b")))
     links = found.groupBy("chosen").agg(F.sum("links").alias("links"))
@@ -132,7 +133,7 @@ def near_duplicates(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
             F.coalesce("component_id", "vec_id").alias("component_id"),
-            (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"),
+            F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"),
         )
     )
 
