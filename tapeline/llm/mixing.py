@@ -54,24 +54,19 @@ def _bucket(level: int) -> Column:
     return F.shiftrightunsigned("hash", shift).bitwiseAND((1 << BUCKET_BITS) - 1)
 
 
-def mix_sources(
-    docs: DataFrame, weights: list[float], total: float = 1.5, most_copies: float = 2.0, seed: int = 17
-) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies`` for every document.
+def _hash(seed: int) -> Column:
+    """The fixed hash of a document."""
+    return F.xxhash64(F.lit(seed), "doc_id")
 
-    ``size`` is the number of words, 0 for a null text. ``copies`` says how often the mix takes the
-    document. The copies depend only on ``doc_id``, ``seed`` and the histograms, so reruns agree;
-    rows that repeat a ``doc_id`` are taken alike. An empty table gives an empty mix.
-    """
-    rows = stored(
-        docs.select(
-            "doc_id",
-            "source",
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("hash"),
-        ),
-        "mix_sizes",
-    )
+
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    """``doc_id, source, size, hash`` of every document, written once."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    return stored(docs.select("doc_id", "source", size, _hash(seed).alias("hash")), "mix_sizes")
+
+
+def _plan(rows: DataFrame, weights: list[float], total: float, most_copies: float) -> DataFrame:
+    """What the mix takes of each source: ``whole`` copies, and one more of hashes below ``edge``."""
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(sizes, weights, total, most_copies)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -103,11 +98,41 @@ def mix_sources(
             ),
             "mix_plan",
         )
-    plan = plan.withColumnRenamed("source", "s")
+    return plan
+
+
+def _copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows``, which have ``source`` and ``hash``, with their source's plan and ``copies``, how often each is taken."""
     below = F.shiftrightunsigned("hash", 64 - BUCKET_BITS * LEVELS) < F.col("edge")
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + below.cast("int")).alias("copies")
-    )
+    joined = rows.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    return joined.withColumn("copies", F.col("whole") + below.cast("int"))
+
+
+def mix_sources(
+    docs: DataFrame, weights: list[float], total: float = 1.5, most_copies: float = 2.0, seed: int = 17
+) -> DataFrame:
+    """``doc_id, source, size, source_size, target, copies`` for every document.
+
+    ``size`` is the number of words, 0 for a null text. ``copies`` says how often the mix takes the
+    document. The copies depend only on ``doc_id``, ``seed`` and the histograms, so reruns agree;
+    rows that repeat a ``doc_id`` or have none are taken alike. An empty table gives an empty mix.
+    """
+    rows = _sized(docs, seed)
+    plan = _plan(rows, weights, total, most_copies)
+    return _copies(rows, plan).select("doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def mixed_documents(
+    docs: DataFrame, weights: list[float], total: float = 1.5, most_copies: float = 2.0, seed: int = 17
+) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as ``mix_sources`` takes it, in their own columns.
+
+    The plan of a source is all that a document needs, so the texts aren't shuffled.
+    """
+    plan = _plan(_sized(docs, seed), weights, total, most_copies)
+    whole_rows = docs.select("source", _hash(seed).alias("hash"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    taken = _copies(whole_rows, plan).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def mix_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -164,10 +164,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 2500, **options) ->
 
 
 def with_score(docs: DataFrame, model) -> DataFrame:
-    """``docs`` with ``score``; a null text counts as empty. Other columns pass through untouched.
+    """``docs`` with ``score``; a null text counts as empty. Other columns pass through untouched;
+    a ``score`` that ``docs`` already has is replaced.
 
     ``model`` has a ``score(data, offsets)`` method that works on runs of whole texts.
     """
+    docs = docs.drop("score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -275,8 +275,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     on the input. Texts are UTF-8 bytes, matches never cross documents, and null texts are empty.
     ``n_spans`` counts the maximal removed runs. Ids (``doc_id``) are distinct integers: rows with a
     null id are kept whole, and rows that repeat an id lose the spans of all of them. Other columns
-    pass through.
+    pass through; those that have the name of an added one are replaced.
     """
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     spans = repeated_spans(texts, length).withColumnRenamed("doc_id", "spans of").withColumnRenamed("spans", "spans to remove")
 
