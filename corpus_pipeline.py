@@ -8,18 +8,25 @@ than the work of one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm import mixing, near_duplicates, packing, quality, repeated_text
 from tapeline.llm.common import read_table, stored
 
 
+def _own_names(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with names that no operator uses for all but ``doc_id`` and ``text``, and the way back."""
+    names = {c: c if c in ("doc_id", "text") else f"own {c}" for c in docs.columns}
+    return docs.withColumnsRenamed(names), [F.col(f"`{new}`").alias(old) for old, new in names.items()]
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier finds more likely bad than good."""
     labels = quality.training_labels(read_table(spark, tables_dir, "labels"), "quality")
     model = quality.train(docs.select("doc_id", "text"), labels)
-    return quality.with_score(docs, model).where("score >= 0.5").drop("score")
+    renamed, columns = _own_names(docs)
+    return quality.with_score(renamed, model).where("score >= 0.5").select(columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,19 +42,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut strings of 200 bytes that occur more than once; documents left without words go."""
-    cut = repeated_text.remove_repeats(docs)
+    renamed, columns = _own_names(docs)
+    cut = repeated_text.remove_repeats(renamed)
     # A cut can leave some bytes of a character; those are no text.
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text"))
-    cut = cut.withColumn("text", text).where((F.col("n_removed") == 0) | F.col("text").rlike(mixing.WORD))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = cut.withColumn("text", text).where((F.col("n_removed") == 0) | F.col("text").rlike(mixing.WORD)).select(columns)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources weigh 3, 1, 2 in turn."""
-    mix = mixing.mix_sources(docs, [3, 1, 2]).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(mix, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select(docs.columns)
+    return mixing.mixed_documents(docs, [3, 1, 2])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
