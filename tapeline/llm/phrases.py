@@ -9,7 +9,6 @@ group builds its subtrees on its own. The counts of the extended prefixes are kn
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +25,6 @@ _KIND = np.zeros(256, np.uint8)
 _KIND[[0x20, 0x09]] = 1
 _KIND[np.frombuffer(b".,;:!?\n\v\f\r", np.uint8)] = 2
 
-#: Bytes of text whose suffixes are counted at once.
-RUN_BYTES = 4 << 20
-
 
 def _word_codes(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The words of runs of texts: ``words, hashes, code, piece, row``.
@@ -36,7 +32,7 @@ def _word_codes(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndar
     ``words`` are the different words of a run and ``hashes`` their hashes; for each word in order of
     occurrence ``code`` is its index there, ``piece`` numbers the piece that holds it and ``row`` the text.
     """
-    for first, last, data, offsets in batches(texts, RUN_BYTES):
+    for first, last, data, offsets in batches(texts):
         row = np.repeat(np.arange(last - first), np.diff(offsets))
         spaced = np.full(len(data) + last - first + 1, 10, np.uint8)  # a line break before each text and at the end
         spaced[np.arange(len(data)) + row + 1] = np.take(LOWER, data)
@@ -48,10 +44,10 @@ def _word_codes(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndar
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(letters)])
         coded = words.dictionary_encode()
         text_starts = offsets[:-1] + np.arange(last - first)
+        row = first + np.searchsorted(text_starts, starts, "right") - 1
         code = coded.indices.to_numpy().astype(np.int64)
         shown = _first_rows(code, len(coded.dictionary))
         hashes = span_hashes(prefix_hashes(letters), at[shown], at[shown + 1])
-        row = first + np.searchsorted(text_starts, starts, "right") - 1
         yield coded.dictionary, hashes, code, np.cumsum(kind == 2)[starts], row
 
 
@@ -67,7 +63,8 @@ def _numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     code = np.zeros(len(columns[0]), np.int64)
     for column in columns:
         low = column.min(initial=0)
-        code = np.unique(code * (column.max(initial=0) - low + 1) + column - low, return_inverse=True)[1]
+        code = code * (column.max(initial=0) - low + 1) + column - low
+        code = pa.array(code).dictionary_encode().indices.to_numpy().astype(np.int64)
     count = np.bincount(code)
     return _first_rows(code, len(count)), code, count
 
@@ -104,11 +101,16 @@ class Suffixes:
 
     def __init__(self, langs: pa.DictionaryArray, run: tuple, depth: int, frequent: Frequent, least: int):
         self.words, self.hashes, code, piece, row = run
+        if least > 1:
+            begins = {prefix[1] for prefix in frequent.prefixes[0]}
+            begins = np.array([word in begins for word in self.words.to_pylist()], bool)
         self.langs, lang, columns = langs.dictionary, langs.indices.to_numpy()[row].astype(np.int64), [code]
         for k in range(1, depth):
             after, where = np.full(len(code), -1), np.full(len(code), -1)
             after[: max(len(code) - k, 0)], where[: max(len(code) - k, 0)] = code[k:], piece[k:]
             columns.append(np.where(where == piece, after, -1))
+        if least > 1:
+            lang, columns = lang[begins[code]], [c[begins[code]] for c in columns]
         some, _, count = _numbered(lang, *columns)
         lang, columns = lang[some], [c[some] for c in columns]
         fixed, extended = np.ones(len(some), np.int32), np.ones(len(some), bool)
@@ -118,14 +120,13 @@ class Suffixes:
         keep = np.flatnonzero((fixed >= least) & (np.stack(columns)[fixed - 1, np.arange(len(some))] >= 0))
         self.lang, self.columns, self.fixed, self.count = lang[keep], [c[keep] for c in columns], fixed[keep], count[keep]
 
-    def spelled(self) -> list[pa.Array]:
-        """The words of the suffixes, null where a piece ends."""
-        return [self.words.take(pa.array(c, pa.int64(), mask=c < 0)).cast(pa.string()) for c in self.columns]
+    def spelled(self, columns: list[np.ndarray]) -> list[pa.Array]:
+        """The words that columns of codes stand for, null for -1."""
+        return [self.words.take(pa.array(c, pa.int64(), mask=c < 0)).cast(pa.string()) for c in columns]
 
     def groups(self, n: int) -> np.ndarray:
-        """A group from 0 to ``n - 1`` for each suffix, the same for all with equal fixed words."""
-        names = np.array([zlib.crc32(name.encode()) for name in self.langs.to_pylist()], np.uint64)
-        group = mix(names[self.lang])
+        """A group from 0 to ``n - 1`` for each suffix, the same for all that begin with the same fixed words."""
+        group = np.zeros(len(self.fixed), np.uint64)
         for k, column in enumerate(self.columns):
             group = np.where(self.fixed > k, mix(group ^ self.hashes[column]), group)
         return (group % np.uint64(n)).astype(np.int64)
@@ -147,41 +148,41 @@ def prefix_counts(texts: DataFrame, depth: int, frequent: Frequent) -> DataFrame
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _runs(rows, depth, frequent, depth):
             langs = found.langs.take(pa.array(found.lang)).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([langs, *found.spelled(), pa.array(found.count)], ["lang", *keys, "n"])
+            yield pa.RecordBatch.from_arrays([langs, *found.spelled(found.columns), pa.array(found.count)], ["lang", *keys, "n"])
 
     counted = texts.mapInArrow(count, f"lang string, {', '.join(f'{key} string' for key in keys)}, n bigint")
     return counted.groupBy("lang", *keys).agg(F.sum("n").alias("n"))
 
 
-def grouped_suffixes(texts: DataFrame, depth: int, frequent: Frequent, groups: int) -> DataFrame:
-    """All suffixes by group. Those of a run of texts that go to the same place share a row.
+def suffixes_by_group(texts: DataFrame, depth: int, frequent: Frequent, groups: int) -> DataFrame:
+    """All suffixes. Those of a run of texts that go to the same group share a row.
 
-    Such a row has the suffixes as lines, which no word can break, with their occurrences in ``counts``.
+    ``suffixes`` has a line for each different suffix, as no word holds a line break, ``fixed`` the number of
+    words by which it was assigned to the group and ``counts`` its occurrences.
     """
 
     def pack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _runs(rows, depth, frequent, 1):
             group = found.groups(groups)
-            order = np.lexsort((*found.columns[::-1], found.fixed, found.lang, group))
-            place = np.stack([group, found.lang, found.fixed])[:, order]
-            starts = np.flatnonzero(np.concatenate(([True], (place[:, 1:] != place[:, :-1]).any(0))))
-            ends = pa.array(np.append(starts, len(order)), pa.int32())
-            lines = pc.binary_join_element_wise(*found.spelled(), " ", null_handling="skip").take(pa.array(order))
-            group, lang, fixed = place[:, starts]
+            first, place, count = _numbered(group, found.lang)
+            order = np.lexsort((*found.columns[1::-1], place))  # neighbours that share words compress well
+            lines = pc.binary_join_element_wise(*found.spelled([c[order] for c in found.columns]), " ", null_handling="skip")
+            ends = pa.array(np.concatenate(([0], np.cumsum(count))), pa.int32())
+            numbers = (pa.ListArray.from_arrays(ends, pa.array(c[order].astype(np.int32))) for c in (found.fixed, found.count))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(group), found.langs.take(pa.array(lang)).cast(pa.string()), pa.array(fixed.astype(np.int32)),
-                    pc.binary_join(pa.ListArray.from_arrays(ends, lines), "\n"),
-                    pa.ListArray.from_arrays(ends, pa.array(found.count[order].astype(np.int32))),
+                    pa.array(group[first]), found.langs.take(pa.array(found.lang[first])).cast(pa.string()),
+                    pc.binary_join(pa.ListArray.from_arrays(ends, lines), "\n"), *numbers,
                 ],
-                ["group", "lang", "fixed", "suffixes", "counts"],
+                ["group", "lang", "suffixes", "fixed", "counts"],
             )
 
-    return texts.mapInArrow(pack, "group bigint, lang string, fixed int, suffixes string, counts array<int>")
+    return texts.mapInArrow(pack, "group bigint, lang string, suffixes string, fixed array<int>, counts array<int>")
 
 
 def phrase_counts(
-    docs: DataFrame, longest: int = 3, least_count: int = 10, budget: int = 250_000, most_prefixes: int = 500_000
+    docs: DataFrame, longest: int = 3, least_count: int = 10, budget: int = 1_000_000, most_prefixes: int = 500_000,
+    least_groups: int = 512,
 ) -> tuple[DataFrame, DataFrame]:
     """Occurrences of the phrases of up to ``longest`` words, and the number of words, by language.
 
@@ -190,7 +191,7 @@ def phrase_counts(
     are an empty text and the language ``und``. A-Z count as lower case. Phrases don't cross ``.,;:!?`` or
     line breaks, and overlapping occurrences count.
 
-    ``budget`` is the number of suffixes that a group should hold. A prefix with more than an eighth of it is
+    ``budget`` is the number of suffixes that a group should hold; there are ``least_groups`` or more. A prefix with more than an eighth of it is
     extended by a word. The driver and every task hold the extended prefixes, so the budget is raised where
     they could be more than ``most_prefixes`` of one length.
     """
@@ -215,8 +216,8 @@ def phrase_counts(
         length, spelled = pc.list_value_length(words).to_numpy(), words.flatten().dictionary_encode()
         first_word = np.cumsum(length) - length
         langs = table["lang"].combine_chunks().dictionary_encode()
-        columns, fixed = [langs.indices.to_numpy()[row]], table["fixed"].to_numpy()[row]
-        leaves, found = table["counts"].combine_chunks().flatten().to_numpy(), []
+        columns, found = [langs.indices.to_numpy()[row]], []
+        fixed, leaves = (table[c].combine_chunks().flatten().to_numpy() for c in ("fixed", "counts"))
         for k in range(longest):
             code = np.append(spelled.indices.to_numpy(), -1)
             columns.append(code[np.where(length > k, first_word + k, -1)])
@@ -234,7 +235,7 @@ def phrase_counts(
             }))
         return pa.concat_tables(found)
 
-    suffixes = grouped_suffixes(texts, longest, frequent, 2 * total // budget + 1)
+    suffixes = suffixes_by_group(texts, longest, frequent, max(least_groups, 2 * total // budget))
     phrases = suffixes.groupBy("group").applyInArrow(subtrees, "lang string, phrase string, length int, n bigint")
     for prefixes in extended:
         phrases = phrases.union(prefixes.where(F.col("n") >= least_count))
@@ -242,7 +243,7 @@ def phrase_counts(
 
 
 def collocations(
-    docs: DataFrame, longest: int = 3, least_count: int = 10, inside_percent: int = 50, top: int = 2000, budget: int = 250_000
+    docs: DataFrame, longest: int = 3, least_count: int = 10, inside_percent: int = 50, top: int = 2000, budget: int = 1_000_000
 ) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words of each language whose words belong together most.
 
