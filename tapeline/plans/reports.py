@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.payloads import epoch_millis_floor, utc_day, utc_minute
 from tapeline.operators.joins import broadcast_if_small
 from tapeline.operators.routing import parse_records
-from tapeline.operators.sequences import previous_in_order
+from tapeline.operators.sequences import previous_in_order, time_runs
 from tapeline.operators.trades import distinct_trades, flatten_trades, typed_trades, valid_trades, validate_trades
 from tapeline.operators.watchlist import MAX_BROADCAST_SYMBOLS, watchlist_symbols
 from tapeline.plans.ingest import all_trades, watched_trades_of
@@ -194,35 +194,12 @@ def sliding_volume(trades: DataFrame, length_minutes: int = 5) -> DataFrame:
 
 
 def activity_sessions(trades: DataFrame, gap_seconds: int = 300) -> DataFrame:
-    """Split each symbol's trading into sessions separated by gaps over ``gap_seconds``.
-
-    Trades are summarised first over slices of a minute, or of ``gap_seconds``
-    if that is shorter: no gap within a slice is longer, so sessions can only
-    break between slices.  The per-symbol window then runs over slices, whose
-    number is bounded by the time span.
-    """
-    width = max(1, min(60, gap_seconds) * 1_000_000)
-    micros = F.unix_micros("event_time")
-    per_slice = trades.groupBy("symbol", (micros - F.pmod(micros, F.lit(width))).alias("slice")).agg(
-        F.min("event_time").alias("first_t"),
-        F.max("event_time").alias("last_t"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("volume").alias("vol"),
-    )
-    w = Window.partitionBy("symbol").orderBy("slice")
-    gap = F.unix_micros(F.col("first_t")) - F.unix_micros(F.lag("last_t").over(w))
-    starts = per_slice.withColumn(
-        "_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
-    )
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    """Split each symbol's trading into sessions separated by gaps over ``gap_seconds``."""
+    runs = time_runs(trades, ["symbol"], "event_time", gap_seconds, total_volume=F.col("volume"))
+    return runs.select(
+        "symbol", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
+        F.col("n").alias("n_trades"), "total_volume",
     )
-    return numbered.groupBy("symbol", "_session").agg(
-        F.min("first_t").alias("session_start"),
-        F.max("last_t").alias("session_end"),
-        F.sum("n").alias("n_trades"),
-        F.sum("vol").alias("total_volume"),
-    ).drop("_session")
 
 
 def price_jumps(trades: DataFrame, threshold: float = 0.05) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -32,6 +32,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/tapeline/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to a fresh folder under the shared work root and read it back.
+
+    What follows then reads files that outlive any executor, and rows that are used twice are computed once.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path parts with ``/``; works for local paths and URIs alike."""
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])

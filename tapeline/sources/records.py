@@ -7,24 +7,29 @@ is the same code for either source.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tapeline.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 
 
-def _file_reader(reader, path: str, streaming: bool):
-    """Point a file reader at ``path``.
+# Bytes of new files that one micro-batch of a file stream takes at most, unless the caller sets a bound.
+BATCH_BYTES = 1 << 30
 
-    A stream source lists a folder, so a single file is read as its folder
-    filtered to that file name.
+
+def stream_files(reader: DataStreamReader, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
+    """Stream one file or a folder of files from any path that Spark can read.
+
+    A stream source takes a folder or a pattern, so the path goes in as a pattern
+    that matches it alone.  A backlog runs in several micro-batches of bounded size.
     """
-    if streaming and os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name), folder
-    return reader, path
+    options = dict(options or {})
+    if not {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in options}:
+        options["maxBytesPerTrigger"] = str(BATCH_BYTES)
+    path = path.rstrip("/")
+    return reader.format(fmt).options(**options).load(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_archive(
@@ -39,20 +44,16 @@ def read_archive(
 
     The fixed record schema is applied on read; extra columns in the files are
     ignored.  ``options`` go to the reader, e.g. ``maxFilesPerTrigger`` to
-    bound the size of each micro-batch.  A table read is spread over at
+    set the size of each micro-batch (``BATCH_BYTES`` otherwise).  A table read is spread over at
     least ``min_partitions`` tasks (see ``spread``); a stream is spread to
     ``min_partitions`` tasks per micro-batch only when it is given, for
     sources that land few large files.
     """
-    base = spark.readStream if streaming else spark.read
-    reader = base.format(fmt).schema(RECORD_SCHEMA)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    reader, target = _file_reader(reader, path, streaming)
-    records = reader.load(target).select(*RECORD_COLUMNS)
     if streaming:
+        records = stream_files(spark.readStream.schema(RECORD_SCHEMA), path, fmt, options).select(*RECORD_COLUMNS)
         # A stream's split count is only known per micro-batch; spread when asked.
         return records.repartition(min_partitions) if min_partitions else records
+    records = spark.read.format(fmt).schema(RECORD_SCHEMA).options(**(options or {})).load(path).select(*RECORD_COLUMNS)
     return spread(records, min_partitions)
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.sources.records import read_archive, spread
+from tapeline.sources.records import read_archive, spread, stream_files
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,12 +20,9 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Stream table ``name``, whether it is one file or a folder of files.
-
-    A stream source takes a folder or a pattern, and this pattern matches the table's path alone.
-    """
+    """Stream table ``name``, whether it is one file or a folder of files."""
     schema = load_table(spark, tables_dir, name).schema
-    return spark.readStream.schema(schema).parquet(os.path.join(tables_dir, f"{name}.parque[t]"))
+    return stream_files(spark.readStream.schema(schema), table_path(tables_dir, name))
 
 
 def load_lines(spark: SparkSession, tables_dir: str, min_partitions: int | None = None) -> DataFrame:
