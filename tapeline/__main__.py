@@ -15,64 +15,20 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tapeline.plans import archive, groups, ingest, landed, merge, publish, records, reports
-from tapeline.streaming import consumers, relay, state
+from tapeline.plans import (
+    archive, groups, ingest, landed, merge, periods, prices, publish, records, repair, reports, upkeep, watchlist_review,
+)
+from tapeline.streaming import confirmation, consumers, gaps, relay, republish, state
 from tapeline.streaming import ingest as stream_ingest
 
-# Job name -> function of (spark, tables_dir) returning the job's result.
-JOBS = {
-    "trade_ingest_batch": ingest.trade_ingest_batch,
-    "watched_trades": ingest.watched_trades,
-    "trade_ingest_stream": stream_ingest.trade_ingest_stream_query,
-    "batch_route_metrics": stream_ingest.batch_route_metrics_query,
-    "route_records": records.route_records_query,
-    "record_quarantine": records.record_quarantine_query,
-    "foreign_record_extract": records.foreign_record_extract_query,
-    "parse_trade": records.parse_trade_query,
-    "trades_per_minute": reports.trades_per_minute_query,
-    "ohlcv_bars": reports.ohlcv_bars_query,
-    "filled_minute_bars": reports.filled_minute_bars_query,
-    "sliding_volume": reports.sliding_volume_query,
-    "symbol_activity_sessions": reports.symbol_activity_sessions_query,
-    "price_jumps": reports.price_jumps_query,
-    "last_trade_per_symbol": reports.last_trade_per_symbol_query,
-    "symbol_daily_summary": reports.symbol_daily_summary_query,
-    "top_symbols_by_notional": reports.top_symbols_by_notional_query,
-    "volume_quantiles_approx": reports.volume_quantiles_approx_query,
-    "distinct_symbols_approx": reports.distinct_symbols_approx_query,
-    "backfill_overlap": reports.backfill_overlap_query,
-    "condition_code_counts": reports.condition_code_counts_query,
-    "late_trades": reports.late_trades_query,
-    "ingest_latency_quantiles": reports.ingest_latency_quantiles_query,
-    "watchlist_coverage": reports.watchlist_coverage_query,
-    "unwatched_symbols": reports.unwatched_symbols_query,
-    "reject_reason_counts": reports.reject_reason_counts_query,
-    "duplicate_records": archive.duplicate_records_query,
-    "partition_offset_ranges": archive.partition_offset_ranges_query,
-    "offset_gaps": archive.offset_gaps_query,
-    "timestamp_disorder": archive.timestamp_disorder_query,
-    "route_counts": archive.route_counts_query,
-    "payload_size_stats": archive.payload_size_stats_query,
-    "frame_trade_histogram": archive.frame_trade_histogram_query,
-    "frame_time_reversals": archive.frame_time_reversals_query,
-    "group_resume_points": groups.group_resume_points_query,
-    "consumer_lag": groups.consumer_lag_query,
-    "scan_from": groups.scan_from_query,
-    "landed_frame_ingest": landed.landed_frame_ingest_query,
-    "landed_route_counts": landed.landed_route_counts_query,
-    "record_archive_merge": merge.record_archive_merge_query,
-    "trade_table_upsert": merge.trade_table_upsert_query,
-    "adhoc_publish": relay.adhoc_publish_query,
-    "frame_relay": relay.frame_relay_query,
-    "topic_console": consumers.topic_console_query,
-    "group_consumer_print": consumers.group_consumer_print_query,
-    "stream_dedupe_records": state.stream_dedupe_records_query,
-    "live_route_counts": state.live_route_counts_query,
-    "live_ohlcv_bars": state.live_ohlcv_bars_query,
-    "live_last_trade": state.live_last_trade_query,
-    "watermarked_minute_counts": state.watermarked_minute_counts_query,
-    "topic_publish": publish.topic_publish_query,
-    "delivery_audit": publish.delivery_audit_query,
+MODULES = [
+    archive, groups, ingest, landed, merge, periods, prices, publish, records, repair, reports, upkeep, watchlist_review,
+    confirmation, consumers, gaps, relay, republish, state, stream_ingest,
+]
+
+# Job name -> function of (spark, tables_dir) returning the job's result: every ``<name>_query`` of these modules.
+JOBS = {"trade_ingest_batch": ingest.trade_ingest_batch, "watched_trades": ingest.watched_trades} | {
+    name.removesuffix("_query"): job for module in MODULES for name, job in vars(module).items() if name.endswith("_query")
 }
 
 

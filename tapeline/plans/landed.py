@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.routing import ROUTE, TEXT, only_routes, parse_records
-from tapeline.operators.trades import flatten_trades, typed_trades, validate_trades
-from tapeline.schemas import ROUTE_FOREIGN, ROUTE_MALFORMED, ROUTE_MISSING_DATA
+from tapeline.functions.payloads import millis_to_timestamp, string_list, variant_string
+from tapeline.operators.routing import FRAME, ROUTE, TEXT, only_routes, parse_records
+from tapeline.operators.trades import flatten_trades, reject_reason, typed_trades, validate_trades
+from tapeline.plans.ingest import TABLE
+from tapeline.schemas import ROUTE_FOREIGN, ROUTE_MALFORMED, ROUTE_MISSING_DATA, ROUTE_TRADE
 from tapeline.session import join_path, new_work_dir
 from tapeline.sources.frames import line_stream, number_lines, strip_bom
 from tapeline.sources.tables import load_lines
@@ -31,6 +33,12 @@ LANDED_TRADE_COLUMNS = [
 ]
 
 
+LANDED_SCHEMA = (
+    "file_name string, line_no int, pos int, symbol string, price double, volume double, event_time timestamp,"
+    " conditions array<string>, value string, route string, table string"
+)
+
+
 def route_lines(lines: DataFrame) -> DataFrame:
     """Landed lines (``file_name, line_no, value``) with ``text``, parsed frame and ``route``."""
     return parse_records(lines, value="value", text=strip_bom(F.col("value")))
@@ -57,14 +65,32 @@ def landed_route_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_landed_ingest(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write valid trades and quarantined lines of landed feed lines under ``out_dir``."""
-    routed = route_lines(lines).drop(TEXT)
-    trades_path = join_path(out_dir, "trades")
-    quarantine_path = join_path(out_dir, "quarantine")
-    line_trades(routed).write.mode("overwrite").parquet(trades_path)
-    line_quarantine(routed).write.mode("overwrite").parquet(quarantine_path)
-    return trades_path, quarantine_path
+LANDED_TABLES = {"trades": LANDED_TRADE_COLUMNS, "quarantine": [*LINE_ID, "value", ROUTE]}
+
+
+def run_landed_ingest(lines: DataFrame, out_dir: str) -> None:
+    """Write valid trades and quarantined lines under ``out_dir``, partitioned by table; see ``read_landed``.
+
+    One generator gives a row per trade, and a row without a trade for every other line, so the lines are
+    read, parsed and written once.
+    """
+    routed = route_lines(lines)
+    bad = F.col(ROUTE).isin(*LANDED_QUARANTINE_ROUTES)
+    elements = F.when(F.col(ROUTE) == ROUTE_TRADE, F.col(f"{FRAME}.data"))
+    rows = routed.select(*LINE_ID, F.when(bad, F.col("value")).alias("value"), ROUTE, F.posexplode_outer(elements).alias("pos", "_e"))
+    e = F.col("_e")
+    fields = {"conditions": string_list(e["c"]), "price": e["p"], "symbol": variant_string(e["s"]), "t": e["t"], "volume": e["v"]}
+    rows = rows.withColumns(fields)
+    reason = reject_reason(*[F.col(c) for c in ("price", "symbol", "t", "volume")])
+    table = F.when(F.col("pos").isNotNull() & reason.isNull(), F.lit("trades")).when(F.col("pos").isNull() & bad, F.lit("quarantine"))
+    tagged = rows.withColumns({"event_time": millis_to_timestamp("t"), TABLE: table}).where(F.col(TABLE).isNotNull())
+    columns = dict.fromkeys([c for names in LANDED_TABLES.values() for c in names])
+    tagged.select(*columns, TABLE).write.mode("overwrite").partitionBy(TABLE).parquet(out_dir)
+
+
+def read_landed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The ``trades`` or the ``quarantine`` table that ``run_landed_ingest`` has written."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(out_dir).where(F.col(TABLE) == name).select(*LANDED_TABLES[name])
 
 
 class LandedBatchWriter:
@@ -110,10 +136,9 @@ def landed_ingest_stream(
 
 def landed_frame_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed feed lines; returns the written trades table."""
-    trades_path, _ = run_landed_ingest(
-        load_lines(spark, tables_dir), new_work_dir(spark, "landed_frame_ingest")
-    )
-    return spark.read.parquet(trades_path)
+    out_dir = new_work_dir(spark, "landed_frame_ingest")
+    run_landed_ingest(load_lines(spark, tables_dir), out_dir)
+    return read_landed(spark, out_dir, "trades")
 
 
 def landed_route_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:

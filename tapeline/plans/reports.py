@@ -278,8 +278,12 @@ def volume_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def distinct_symbols_approx(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct symbols per topic and UTC day (HyperLogLog++)."""
-    return trades.groupBy("topic", utc_day("event_time").alias("day")).agg(
+    """Approximate number of distinct symbols per topic and UTC day (HyperLogLog++).
+
+    Each task first drops the repeats among its own trades, so the sketches see few rows.
+    """
+    symbols = trades.select("topic", utc_day("event_time").alias("day"), "symbol").distinct()
+    return symbols.groupBy("topic", "day").agg(
         F.approx_count_distinct("symbol", rsd).alias("approx_symbols")
     )
 
@@ -330,16 +334,6 @@ def condition_code_counts(trades: DataFrame) -> DataFrame:
     )
 
 
-def trades_with_record_time(records: DataFrame) -> DataFrame:
-    """Distinct valid trades with their record's ``timestamp`` as ``record_time``."""
-    keep = [*RECORD_ID, "timestamp"]
-    trades = typed_trades(validate_trades(flatten_trades(parse_records(records), keep), keep), keep)
-    return distinct_trades(
-        trades.select(*TRADE_ID, "symbol", "price", "volume", "event_time", "conditions",
-                      F.col("timestamp").alias("record_time"))
-    )
-
-
 def _delay_ms() -> F.Column:
     return epoch_millis_floor("record_time") - F.unix_millis(F.col("event_time"))
 
@@ -359,7 +353,8 @@ def late_trades(records: DataFrame, threshold_ms: int = 60_000) -> DataFrame:
 
 def ingest_latency_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact trade count and approximate p50, p90, p99 of log delay per topic."""
-    trades = trades_with_record_time(records).withColumn("delay_ms", _delay_ms())
+    trades = valid_trades(parse_records(records), [*RECORD_ID, "timestamp"]).withColumnRenamed("timestamp", "record_time")
+    trades = trades.select(*TRADE_ID, _delay_ms().alias("delay_ms")).distinct()
     q = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
     agg = trades.groupBy("topic").agg(F.count(F.lit(1)).alias("n_trades"), q.alias("_q"))
     return agg.select(

@@ -82,25 +82,43 @@ class IngestBatchWriter:
             rejects.write.mode("overwrite").parquet(batch_folder(self.table("rejects"), batch_id))
             quarantine = only_routes(routed, *QUARANTINE_ROUTES).select(*QUARANTINE_COLUMNS)
             quarantine.write.mode("overwrite").parquet(batch_folder(self.table("quarantine"), batch_id))
-            self._write_metrics(routed, checked, batch_id)
+            metrics = _batch_metrics(routed, checked, self.symbols, batch_id)
+            metrics.write.mode("overwrite").parquet(batch_folder(self.table("metrics"), batch_id))
         finally:
             checked.unpersist()
             routed.unpersist()
 
-    def _write_metrics(self, routed: DataFrame, checked: DataFrame, batch_id: int) -> None:
-        """One row per batch; each part is a single-row aggregate, so the cross join is 1 x 1 x 1."""
-        per_route = routed.agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            *[F.count_if(F.col(ROUTE) == route).alias(f"n_{route}") for route in ROUTES],
-        )
-        kept = typed_trades(checked).join(self.symbols, "symbol", "left_semi").agg(
-            F.count(F.lit(1)).alias("trades_kept")
-        )
-        rejected = checked.agg(F.count_if(F.col("reject_reason").isNotNull()).alias("trades_rejected"))
-        row = per_route.crossJoin(kept).crossJoin(rejected).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), "*"
-        )
-        row.write.mode("overwrite").parquet(batch_folder(self.table("metrics"), batch_id))
+
+def _batch_metrics(routed: DataFrame, checked: DataFrame, symbols: DataFrame, batch_id: int) -> DataFrame:
+    """One row per batch; each part is a single-row aggregate, so the cross join is 1 x 1 x 1."""
+    per_route = routed.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(F.col(ROUTE) == route).alias(f"n_{route}") for route in ROUTES],
+    )
+    kept = typed_trades(checked).join(symbols, "symbol", "left_semi").agg(F.count(F.lit(1)).alias("trades_kept"))
+    rejected = checked.agg(F.count_if(F.col("reject_reason").isNotNull()).alias("trades_rejected"))
+    return per_route.crossJoin(kept).crossJoin(rejected).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
+
+
+def route_metrics_stream(
+    spark: SparkSession, records: DataFrame, watchlist, out_path: str, checkpoint: str, trigger: Mapping[str, object] | None = None
+) -> StreamingQuery:
+    """Store what each micro-batch of a record stream holds, every stored copy of a record counted.
+
+    One row per batch: rows read, rows on each route, and trades that an ingest would keep and reject.
+    """
+    symbols = broadcast_if_small(watchlist_symbols(spark, watchlist), MAX_BROADCAST_SYMBOLS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        routed = parse_records(batch).select(*RECORD_ID, ROUTE, FRAME).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            metrics = _batch_metrics(routed, validate_trades(flatten_trades(routed)), symbols, batch_id)
+            metrics.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
+        finally:
+            routed.unpersist()
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def trade_ingest_stream(
@@ -130,28 +148,19 @@ def read_ingest_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame
     return spark.read.parquet(join_path(out_dir, name)).drop("batch_id")
 
 
-def _run(spark: SparkSession, tables_dir: str, job: str) -> str:
-    work = new_work_dir(spark, job)
-    query = trade_ingest_stream(
-        spark,
-        load_records(spark, tables_dir, streaming=True),
-        load_watchlist(spark, tables_dir),
-        join_path(work, "out"),
-        join_path(work, "checkpoint"),
-        {"availableNow": True},
-    )
-    run_until_done(query)
-    return join_path(work, "out")
-
-
 def trade_ingest_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest stream over the archive to the end; returns the trades table."""
-    out = _run(spark, tables_dir, "trade_ingest_stream")
+    work = new_work_dir(spark, "trade_ingest_stream")
+    out, records = join_path(work, "out"), load_records(spark, tables_dir, streaming=True)
+    watchlist = load_watchlist(spark, tables_dir)
+    run_until_done(trade_ingest_stream(spark, records, watchlist, out, join_path(work, "checkpoint"), {"availableNow": True}))
     return read_ingest_table(spark, out, "trades").select(*TRADE_COLUMNS)
 
 
 def batch_route_metrics_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the ingest stream to the end; returns its per-micro-batch metrics."""
-    out = _run(spark, tables_dir, "batch_route_metrics")
-    metrics = spark.read.schema(METRICS_SCHEMA).parquet(join_path(out, "metrics"))
-    return metrics.select(*METRICS_SCHEMA.fieldNames())
+    """Count the rows, routes and trades of each micro-batch of the archive; returns one row per batch."""
+    work = new_work_dir(spark, "batch_route_metrics")
+    out, records = join_path(work, "metrics"), load_records(spark, tables_dir, streaming=True)
+    watchlist = load_watchlist(spark, tables_dir)
+    run_until_done(route_metrics_stream(spark, records, watchlist, out, join_path(work, "checkpoint"), {"availableNow": True}))
+    return spark.read.schema(METRICS_SCHEMA).parquet(out).select(*METRICS_SCHEMA.fieldNames())
