@@ -64,7 +64,7 @@ class ToxicityModel:
         pooled = np.concatenate(
             [
                 np.maximum(
-                    np.maximum.reduceat(sum(part[p][ids[p : len(ids) - w + 1 + p]] for p in range(w)), starts)
+                    np.maximum.reduceat(own_windows(sum(part[p][ids[p : len(ids) - w + 1 + p]] for p in range(w)), starts, w), starts)
                     + self.shifts[w],
                     0,
                 )
@@ -78,7 +78,7 @@ class ToxicityModel:
 def pad(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Put as many blanks behind each text as the widest filter has positions.
 
-    Returns the ids and the start of each text; windows never reach into the next text's words.
+    Returns the ids and the start of each text. Every text has a window of blanks alone.
     """
     gap = max(WIDTHS)
     own = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -87,6 +87,13 @@ def pad(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, first[:-1] + gap * np.arange(len(first) - 1)
 
 
+def own_windows(response: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """``response`` without the windows of ``width`` words that reach into the next text."""
+    for back in range(1, width):
+        response[starts[1:] - back] = -np.inf
+    return response
+
+
 def fit(
     texts: list[np.ndarray],
     labels: np.ndarray,
@@ -130,7 +137,7 @@ def fit(
             embedded, pooled, where = p["vectors"][ids], [], {}
             for w in WIDTHS:
                 n = len(ids) - w + 1
-                response = sum(embedded[j : n + j] @ p[w][j] for j in range(w))
+                response = own_windows(sum(embedded[j : n + j] @ p[w][j] for j in range(w)), starts, w)
                 best = np.maximum.reduceat(response, starts)
                 row = np.repeat(np.arange(len(own)), np.diff(np.append(starts, n)))
                 # The first place of each text where a filter responds most strongly.
