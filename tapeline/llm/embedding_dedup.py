@@ -42,7 +42,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def near_duplicates(
     vectors: DataFrame,
     least_cosine: float = 0.9,
-    margin: float = 0.25,
+    margin: float = 0.3,
     cell_rows: int = 1000,
     most_cells: int = 4096,
     home_rows: int = 3000,
@@ -52,7 +52,7 @@ def near_duplicates(
 
     ``n_links`` is the number of other vectors found with a cosine of ``least_cosine`` or more. A
     vector is a member of every cell whose centre is within ``margin`` of its nearest one by cosine; that
-    is over three standard deviations of how far the two members of a barely linked pair lie apart in
+    is over four standard deviations of how far the two members of a barely linked pair lie apart in
     one direction of 64. Centres are fitted on at most 16 vectors a cell and ``most_cells`` cells. A task
     compares about ``home_rows`` vectors with ``member_rows`` members, so none holds a whole cell.
     Vectors that can't be compared (see ``usable``) and rows without an id have no links and are kept.
