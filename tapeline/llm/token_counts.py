@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm.common import read_table
+from tapeline.llm.common import read_table, split_hot_keys, stored
 from tapeline.session import new_work_dir
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
@@ -104,7 +104,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    keys = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
+    keys = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "token_counts")
+    different = keys.groupBy("digest").agg(F.min("doc_id").alias("chosen_id"), F.count("*").alias("copies"))
+    different = stored(different, "token_counts")
 
     def cached() -> DataFrame:
         """One count per digest; two runs at once may both have stored a text."""
@@ -112,12 +114,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
         return rows.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
     try:
-        missing = keys.join(cached(), "digest", "left_anti")
+        missing = different.join(cached(), "digest", "left_anti")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        missing = keys
-    chosen = missing.groupBy("digest").agg(F.min("doc_id").alias("chosen_id"))
+        missing = different
+    chosen = missing.drop("copies")
     # The chosen ids are hashed in memory, so the texts are shuffled once and never sorted.
     todo = texts.join(
         chosen.hint("shuffle_hash"),
@@ -135,7 +137,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
             )
 
     todo.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_dir)
-    return keys.join(cached(), "digest").select("doc_id", "n_bytes", "n_tokens")
+    rows, counts = split_hot_keys(keys, cached(), "digest", different, F.col("doc_id"))
+    return rows.join(counts, ["digest", "key_part"]).select("doc_id", "n_bytes", "n_tokens")
 
 
 def token_counts_query(
