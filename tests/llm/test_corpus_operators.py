@@ -201,7 +201,7 @@ def test_vectors_against_brute_force(spark):
     df = spark.createDataFrame([*enumerate(vectors.tolist()), *odd], "vec_id bigint, embedding array<double>")
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.9).sum(1) - 1
-    found = {r.vec_id: r for r in embedding_dedup.near_duplicates(df, cell_rows=60, block_rows=30, margin=2.0).collect()}
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicates(df, cell_rows=60, home_rows=30, member_rows=50, margin=2.0).collect()}
     assert [found[i].n_links for i in range(400)] == links.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd) and not found[8].kept
 
