@@ -16,13 +16,15 @@ import sys
 from pyspark.sql import SparkSession
 
 from tapeline.plans import (
-    archive, groups, ingest, landed, merge, periods, prices, publish, records, repair, reports, upkeep, watchlist_review,
+    archive, groups, ingest, landed, merge, periods, prices, publish, records, repair, replay, reports, upkeep,
+    watchlist_review,
 )
 from tapeline.streaming import confirmation, consumers, gaps, relay, republish, state
 from tapeline.streaming import ingest as stream_ingest
 
 MODULES = [
-    archive, groups, ingest, landed, merge, periods, prices, publish, records, repair, reports, upkeep, watchlist_review,
+    archive, groups, ingest, landed, merge, periods, prices, publish, records, repair, replay, reports, upkeep,
+    watchlist_review,
     confirmation, consumers, gaps, relay, republish, state, stream_ingest,
 ]
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
 import brute
-from tapeline.plans import periods, prices, upkeep, watchlist_review
+from tapeline.plans import periods, prices, replay, upkeep, watchlist_review
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -159,6 +160,20 @@ def test_a_load_that_runs_again_changes_no_bar(spark, odd_dir, tmp_path):
     assert {tuple(r)[1:6] for r in spark.read.parquet(f"{root}/bars").collect()} == before
 
 
+def test_replay_tape(spark, odd_dir, watched, tmp_path):
+    ordered = sorted(watched.values(), key=brute.order_key)
+    expected = [(i + 1, t["t"] - ordered[max(i - 1, 0)]["t"], *ident(t)) for i, t in enumerate(ordered)]
+    assert sorted(tuple(r)[:6] for r in replay.trade_replay_tape_query(spark, odd_dir).collect()) == expected
+    source = replay.watched_trades_of(spark, replay.load_records(spark, odd_dir), replay.load_watchlist(spark, odd_dir))
+    path = str(tmp_path / "tape")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    replay.write_replay_tape(source, path)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folders = sorted((tmp_path / "tape").glob("range=*"), key=lambda f: int(f.name.removeprefix("range=")))
+    read = [seq for folder in folders for file in sorted(folder.glob("*.parquet")) for seq in pq.ParquetFile(file).read()["seq"].to_pylist()]
+    assert read == list(range(1, len(ordered) + 1)) and len(folders) > 1
+
+
 def test_size_quantiles(spark, odd_dir, trades):
     sizes = defaultdict(list)
     for t in trades.values():
