@@ -19,13 +19,13 @@ from tapeline.plans import (
     archive, groups, ingest, landed, merge, periods, prices, publish, records, repair, replay, reports, upkeep,
     watchlist_review,
 )
-from tapeline.streaming import confirmation, consumers, gaps, relay, republish, state
+from tapeline.streaming import compaction, confirmation, consumers, gaps, relay, republish, state
 from tapeline.streaming import ingest as stream_ingest
 
 MODULES = [
     archive, groups, ingest, landed, merge, periods, prices, publish, records, repair, replay, reports, upkeep,
     watchlist_review,
-    confirmation, consumers, gaps, relay, republish, state, stream_ingest,
+    compaction, confirmation, consumers, gaps, relay, republish, state, stream_ingest,
 ]
 
 # Job name -> function of (spark, tables_dir) returning the job's result: every ``<name>_query`` of these modules.
