@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from tapeline.llm import embedding_dedup, licenses, mixing, near_duplicates, neighbours, packing, quality, repeated_text, token_counts, toxicity
+from tapeline.llm import common, embedding_dedup, licenses, mixing, near_duplicates, neighbours, packing, quality, repeated_text, token_counts, toxicity
 
 SCHEMA = "doc_id bigint, text string, source string, score string"
 
@@ -69,6 +71,22 @@ def test_large_regions_are_divided(docs, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()} == expected
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(str(d)) for d in disk.localDirs()]
+
+    def shuffles() -> set[str]:
+        return {f.name for d in folders for f in d.rglob("shuffle_*.data")}
+
+    before = shuffles()
+    table = common.stored(spark.range(1000).repartition(4, "id"), "shuffled")
+    until = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert table.count() == 1000
+
+
 @pytest.mark.parametrize("most_runs", [2000, 1])
 def test_repeated_text(docs, rows, empty, monkeypatch, most_runs):
     monkeypatch.setattr(repeated_text, "MOST_RUNS", most_runs)
