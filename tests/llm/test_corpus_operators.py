@@ -71,6 +71,22 @@ def test_large_regions_are_divided(docs, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicate_groups(docs).collect()} == expected
 
 
+def test_equal_sets_of_shingles_are_built_once(spark, tmp_path, monkeypatch):
+    text = " ".join(words(random.Random(8), 50))
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame([(i, text.upper() if i % 2 else text) for i in range(40)], "doc_id bigint, text string").write.parquet(path)
+    kept, stored = [], near_duplicates.stored
+
+    def watched(df, job):
+        kept.append(stored(df, job))
+        return kept[-1]
+
+    monkeypatch.setattr(near_duplicates, "stored", watched)
+    found = near_duplicates.near_duplicate_groups(spark.read.parquet(path)).collect()
+    assert sorted(map(tuple, found)) == [(i, 46, 0) for i in range(40)]
+    assert max(df.count() for df in kept if "shingles" in df.columns) == 1
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     folders = [Path(str(d)) for d in disk.localDirs()]
