@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from tapeline.llm.common import read_table, split_hot_keys, stored
 from tapeline.llm.text import LOWER, batches, mix, prefix_hashes, span_hashes
 
+#: Bytes between the words of a piece of text, and bytes that end a piece.
+_SPACES, _ENDS = b" \t", b".,;:!?\n\v\f\r"
 #: Kind of each byte: 0 in a word, 1 between words, 2 where a piece of text ends.
-_KIND = np.zeros(256, np.uint8)
-_KIND[[0x20, 0x09]] = 1
-_KIND[np.frombuffer(b".,;:!?\n\v\f\r", np.uint8)] = 2
+_KIND = bytes(1 if b in _SPACES else 2 if b in _ENDS else 0 for b in range(256))
+#: Bytes of text whose words are numbered and counted together, before anything leaves a task.
+_RUN_BYTES = 4 << 20
 
 
 def _word_codes(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -32,23 +34,31 @@ def _word_codes(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndar
     ``words`` are the different words of a run and ``hashes`` their hashes; for each word in order of
     occurrence ``code`` is its index there, ``piece`` numbers the piece that holds it and ``row`` the text.
     """
-    for first, last, data, offsets in batches(texts):
-        row = np.repeat(np.arange(last - first), np.diff(offsets))
-        spaced = np.full(len(data) + last - first + 1, 10, np.uint8)  # a line break before each text and at the end
-        spaced[np.arange(len(data)) + row + 1] = np.take(LOWER, data)
-        kind = np.take(_KIND, spaced)
-        edges = np.flatnonzero((kind[1:] == 0) != (kind[:-1] == 0)) + 1
+    for first, last, data, offsets in batches(texts, _RUN_BYTES):
+        data, at = data.tobytes(), offsets.tolist()
+        spaced = b"\n".join([b"", *(data[a:b] for a, b in zip(at, at[1:])), b""]).translate(LOWER.tobytes())
+        kind = np.frombuffer(spaced.translate(_KIND), np.uint8)
+        in_word = kind == 0
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         starts, ends = edges[0::2], edges[1::2]
         at = np.concatenate(([0], np.cumsum(ends - starts)))
-        letters = spaced[kind == 0]
+        letters = spaced.translate(None, _SPACES + _ENDS)
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(letters)])
         coded = words.dictionary_encode()
-        text_starts = offsets[:-1] + np.arange(last - first)
-        row = first + np.searchsorted(text_starts, starts, "right") - 1
-        code = coded.indices.to_numpy().astype(np.int64)
-        shown = _first_rows(code, len(coded.dictionary))
-        hashes = span_hashes(prefix_hashes(letters), at[shown], at[shown + 1])
-        yield coded.dictionary, hashes, code, np.cumsum(kind == 2)[starts], row
+        before = np.searchsorted(starts, offsets + np.arange(len(offsets)))  # words before each text
+        row = np.repeat(np.arange(first, last), np.diff(before))
+        breaks = np.searchsorted(starts, np.flatnonzero(kind == 2))
+        piece = np.cumsum(np.bincount(breaks, minlength=len(starts) + 1))[: len(starts)]
+        yield coded.dictionary, _word_hashes(coded.dictionary), coded.indices.to_numpy().astype(np.int64), piece, row
+
+
+def _word_hashes(words: pa.LargeStringArray) -> np.ndarray:
+    """64-bit hash of each word."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    _, at, letters = words.buffers()
+    at = np.frombuffer(at, np.int64)[words.offset : words.offset + len(words) + 1]
+    return span_hashes(prefix_hashes(np.frombuffer(letters, np.uint8)[: at[-1]]), at[:-1], at[1:])
 
 
 def _first_rows(code: np.ndarray, n: int) -> np.ndarray:
@@ -58,13 +68,27 @@ def _first_rows(code: np.ndarray, n: int) -> np.ndarray:
     return first
 
 
+def _encoded(values: np.ndarray) -> np.ndarray:
+    """Number the different values from 0, in order of appearance."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _combined(*columns: np.ndarray) -> np.ndarray:
+    """One whole number for each row, equal where all the columns are."""
+    code, span = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        low = int(column.min(initial=0))
+        width = int(column.max(initial=0)) - low + 1
+        if span * width >= 1 << 63:
+            code, column, low = _encoded(code), _encoded(column), 0
+            span = width = len(code)
+        code, span = code * width + (column - low), span * width
+    return code
+
+
 def _numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First row, number and count of each different combination of whole-number columns."""
-    code = np.zeros(len(columns[0]), np.int64)
-    for column in columns:
-        low = column.min(initial=0)
-        code = code * (column.max(initial=0) - low + 1) + column - low
-        code = pa.array(code).dictionary_encode().indices.to_numpy().astype(np.int64)
+    code = _encoded(_combined(*columns))
     count = np.bincount(code)
     return _first_rows(code, len(count)), code, count
 
@@ -74,20 +98,28 @@ class Frequent:
 
     def __init__(self) -> None:
         self.prefixes: list[set[tuple[str, ...]]] = []
+        self.words: list[pa.Array] = []
+
+    def add(self, prefixes: set[tuple[str, ...]]) -> None:
+        """Add the prefixes that are a word longer than the last ones."""
+        self.prefixes.append(prefixes)
+        self.words.append(pa.array({word for prefix in prefixes for word in prefix[1:]}, pa.large_string()))
+
+    def may_hold(self, words: pa.Array, length: int) -> np.ndarray:
+        """Whether each word is in any prefix of ``length`` words."""
+        return pc.is_in(words, self.words[length - 1]).to_numpy(zero_copy_only=False)
 
     def among(self, langs: pa.Array, words: pa.Array, lang: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
         """Whether each row, given as codes of its language and words, is one of the prefixes."""
         chosen = self.prefixes[len(columns) - 1]
         found = np.zeros(len(lang), bool)
         if chosen:
-            names, spelled = langs.to_pylist(), words.to_pylist()
-            known = {w for prefix in chosen for w in prefix[1:]}
-            maybe = np.array([w in known for w in spelled] + [False])  # the last stands for no word
+            maybe = np.append(self.may_hold(words, len(columns)), False)  # the last stands for no word
             rows = np.flatnonzero(np.logical_and.reduce([maybe[c] for c in columns]))
             if len(rows):
                 first, code, _ = _numbered(lang[rows], *[c[rows] for c in columns])
-                listed = [(names[lang[r]], *[spelled[c[r]] for c in columns]) in chosen for r in rows[first]]
-                found[rows] = np.array(listed)[code]
+                spelled = (values.take(pa.array(c[rows[first]])).to_pylist() for values, c in zip([langs, *[words] * len(columns)], [lang, *columns]))
+                found[rows] = np.array([prefix in chosen for prefix in zip(*spelled)])[code]
         return found
 
 
@@ -102,8 +134,7 @@ class Suffixes:
     def __init__(self, langs: pa.DictionaryArray, run: tuple, depth: int, frequent: Frequent, least: int):
         self.words, self.hashes, code, piece, row = run
         if least > 1:
-            begins = {prefix[1] for prefix in frequent.prefixes[0]}
-            begins = np.array([word in begins for word in self.words.to_pylist()], bool)
+            begins = frequent.may_hold(self.words, 1)
         self.langs, lang, columns = langs.dictionary, langs.indices.to_numpy()[row].astype(np.int64), [code]
         for k in range(1, depth):
             after, where = np.full(len(code), -1), np.full(len(code), -1)
@@ -117,7 +148,7 @@ class Suffixes:
         for k in range(1, len(frequent.prefixes) + 1):
             extended &= frequent.among(self.langs, self.words, lang, columns[:k])
             fixed += extended
-        keep = np.flatnonzero((fixed >= least) & (np.stack(columns)[fixed - 1, np.arange(len(some))] >= 0))
+        keep = np.flatnonzero((fixed >= least) & (sum((c >= 0).astype(np.int32) for c in columns) >= fixed))
         self.lang, self.columns, self.fixed, self.count = lang[keep], [c[keep] for c in columns], fixed[keep], count[keep]
 
     def spelled(self, columns: list[np.ndarray]) -> list[pa.Array]:
@@ -165,7 +196,7 @@ def suffixes_by_group(texts: DataFrame, depth: int, frequent: Frequent, groups:
         for found in _runs(rows, depth, frequent, 1):
             group = found.groups(groups)
             first, place, count = _numbered(group, found.lang)
-            order = np.lexsort((*found.columns[1::-1], place))  # neighbours that share words compress well
+            order = np.lexsort((_combined(*found.columns[:2]), place))  # neighbours that share words compress well
             lines = pc.binary_join_element_wise(*found.spelled([c[order] for c in found.columns]), " ", null_handling="skip")
             ends = pa.array(np.concatenate(([0], np.cumsum(count))), pa.int32())
             numbers = (pa.ListArray.from_arrays(ends, pa.array(c[order].astype(np.int32))) for c in (found.fixed, found.count))
@@ -205,7 +236,7 @@ def phrase_counts(
             total = sizes.agg(F.sum("words")).first()[0] or 0
             budget = max(budget, 8 * total // most_prefixes)
         over = counts.where(F.col("n") > budget // 8)
-        frequent.prefixes.append({tuple(row) for row in over.select(*keys).toLocalIterator()})
+        frequent.add({tuple(row) for row in over.select(*keys).toLocalIterator()})
         extended.append(over.select("lang", F.concat_ws(" ", *keys[1:]).alias("phrase"), F.lit(depth).alias("length"), "n"))
 
     def subtrees(table: pa.Table) -> pa.Table:
@@ -214,17 +245,15 @@ def phrase_counts(
         row = np.repeat(np.arange(len(table)), pc.list_value_length(lines).to_numpy())
         words = pc.split_pattern(lines.flatten(), " ")
         length, spelled = pc.list_value_length(words).to_numpy(), words.flatten().dictionary_encode()
-        first_word = np.cumsum(length) - length
+        code, first_word = np.append(spelled.indices.to_numpy(), -1), np.cumsum(length) - length
         langs = table["lang"].combine_chunks().dictionary_encode()
         columns, found = [langs.indices.to_numpy()[row]], []
         fixed, leaves = (table[c].combine_chunks().flatten().to_numpy() for c in ("fixed", "counts"))
         for k in range(longest):
-            code = np.append(spelled.indices.to_numpy(), -1)
             columns.append(code[np.where(length > k, first_word + k, -1)])
             under = np.flatnonzero((fixed <= k + 1) & (length > k))
             first, node, _ = _numbered(*[c[under] for c in columns])
-            n = np.zeros(len(first), np.int64)
-            np.add.at(n, node, leaves[under])
+            n = np.bincount(node, leaves[under]).astype(np.int64)  # sums of doubles, exact below 2 ** 53
             enough = under[first[n >= least_count]]
             parts = [spelled.dictionary.take(pa.array(c[enough])) for c in columns[1:]]
             found.append(pa.table({
