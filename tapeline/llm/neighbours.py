op8_nearest_neighbours: measure each point once per query, and prune only lists that changed

Symptom: Building and searching the neighbour graphs takes nearly all of the query's CPU time, most of it in Python.
Evidence: On 51,282 vectors, tasks took 5026 CPU seconds a GB, 4428 of them in Python. A search measured the distance to all neighbours of a point, also those it had measured before, and sorted the candidates of every query at each step. The second building pass pruned lists again that got no new neighbour.
Fix: A search measures only unseen points and sorts only lists that get a nearer candidate. The second pass prunes only lists that get a new neighbour. Graphs and results stay the same, bit for bit, on eleven shards of about 5,000 vectors.
Effect: at 0.6 GB of input CPU 340 -> 334 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 6985 -> 4908 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 181 -> 136 s, peak JVM execution memory of a task 442 -> 442 MB; with hot keys, at 0.6 GB of input CPU 315 -> 279 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -19,6 +19,11 @@ from tapeline.llm.common import read_table, stored, with_fields
 from tapeline.llm.vectors import matrix, usable
 
 
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distance of each row of ``a`` from the row of ``b`` at the same place."""
+    return ((a - b) ** 2).sum(-1)
+
+
 def beam_search(points: np.ndarray, edges: np.ndarray, starts: np.ndarray, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` best points found for each query, nearest first, and their squared distances.
 
@@ -30,24 +35,30 @@ def beam_search(points: np.ndarray, edges: np.ndarray, starts: np.ndarray, queri
     far = np.full((n, width), np.inf, np.float32)
     done = np.ones((n, width), bool)
     starts = starts[:width]
-    found[:, : len(starts)], done[:, : len(starts)] = starts, False
-    far[:, : len(starts)] = ((queries[:, None] - points[starts]) ** 2).sum(2)
+    gap = squared_distances(queries[:, None], points[starts])
+    order = np.argsort(gap, 1, kind="stable")
+    found[:, : len(starts)], done[:, : len(starts)] = starts[order], False
+    far[:, : len(starts)] = np.take_along_axis(gap, order, 1)
     seen = np.zeros((n, len(points) + 1), bool)  # the last column stands for "no neighbour"
     seen[:, starts] = seen[:, -1:] = True
     live = np.arange(n)
     while len(live):
-        best = np.argmin(np.where(done[live], np.inf, far[live]), 1)
+        best = done[live].argmin(1)  # the nearest, as candidates are kept in order
         done[live, best] = True
         near = edges[found[live, best]]
-        new = ~seen[live[:, None], near]
+        known = seen[live[:, None], near]
         seen[live[:, None], near] = True
-        gap = ((points[near] - queries[live][:, None]) ** 2).sum(2)
-        gap[~new] = np.inf
-        ids = np.concatenate([found[live], np.where(new, near, -1)], 1)
-        gaps = np.concatenate([far[live], gap], 1)
-        flags = np.concatenate([done[live], ~new], 1)
-        order = np.argsort(gaps, 1, kind="stable")[:, :width]
-        found[live], far[live], done[live] = (np.take_along_axis(x, order, 1) for x in (ids, gaps, flags))
+        new = np.flatnonzero(~known)
+        gap = np.full(near.shape, np.inf, np.float32)
+        gap.put(new, squared_distances(points.take(near.take(new), 0), queries.take(live.take(new // near.shape[1]), 0)))
+        # Only queries that found something nearer than their last candidate get a new list.
+        better = (gap < far[live, -1:]).any(1)
+        row = live[better]
+        ids = np.concatenate([found[row], near[better]], 1)
+        gaps = np.concatenate([far[row], gap[better]], 1)
+        flags = np.concatenate([done[row], known[better]], 1)
+        order = np.argsort(gaps, 1, kind="stable")[:, :width] + np.arange(len(row))[:, None] * gaps.shape[1]
+        found[row], far[row], done[row] = ids.take(order), gaps.take(order), flags.take(order)
         live = live[~done[live].all(1)]
     return found, far
 
@@ -92,7 +103,7 @@ def build_graph(points: np.ndarray, degree: int = 24, width: int = 48, slack: fl
         starts.append(int(apart.argmax()))
     starts = np.unique(starts)
     edges = random.integers(0, n, (n, degree)) if n > 1 else np.full((n, degree), -1)
-    for relaxed in (1.0, slack) if n > 1 else ():
+    for again, relaxed in enumerate((1.0, slack)) if n > 1 else ():
         order = random.permutation(n)
         for own in (order[i : i + batch] for i in range(0, n, batch)):
             found, _ = beam_search(points, edges, starts, points[own], width)
@@ -100,6 +111,9 @@ def build_graph(points: np.ndarray, degree: int = 24, width: int = 48, slack: fl
             # The chosen neighbours get edges back; the fullest lists are pruned again.
             to, back = edges[own].ravel(), np.repeat(own, degree)
             to, back = to[to >= 0], back[to >= 0]
+            if again:  # all lists are pruned by now, so those that get nothing new would stay the same
+                new = (edges[to] != back[:, None]).all(1)
+                to, back = to[new], back[new]
             order_to = np.argsort(to, kind="stable")
             to, back = to[order_to], back[order_to]
             targets, first, many = np.unique(to, return_index=True, return_counts=True)

@@ -247,6 +247,44 @@ def test_vectors_against_brute_force(spark):
     assert sum(r.vec_id in best[r.query_id] for r in hits) >= 90
 
 
+def walk(points, edges, starts, query, width):
+    """One query's beam search, with a plain sorted list of candidates."""
+    apart = lambda i: ((points[i] - query) ** 2).sum()
+    found, expanded = sorted(((apart(i), i) for i in starts[:width]), key=lambda x: x[0]), set()
+    seen = set(starts)
+    while left := [i for _, i in found if i not in expanded]:
+        expanded.add(left[0])
+        new = [i for i in edges[left[0]] if i >= 0 and i not in seen]
+        seen.update(new)
+        found = sorted(found + [(apart(i), i) for i in new], key=lambda x: x[0])[:width]
+    return [i for _, i in found] + [-1] * (width - len(found))
+
+
+@pytest.mark.parametrize("n, width", [(300, 12), (300, 3), (20, 40), (1, 5)])
+def test_beam_search_measures_no_point_twice(monkeypatch, n, width):
+    rng = np.random.default_rng(n + width)
+    points = rng.integers(0, 4, (n, 3)).astype(np.float32)  # few values, so that many distances are equal
+    edges = np.array([rng.permutation(n)[:8] if n > 8 else [-1] * 8 for _ in range(n)])
+    edges[::3, 5:] = -1
+    starts, queries = np.arange(min(n, 6)), rng.integers(0, 4, (30, 3)).astype(np.float32)
+    measured, plain = [], neighbours.squared_distances
+    monkeypatch.setattr(neighbours, "squared_distances", lambda a, b: measured.append(plain(a, b)) or measured[-1])
+    found, far = neighbours.beam_search(points, edges, starts, queries, width)
+    assert found.tolist() == [walk(points, edges, starts.tolist(), q, width) for q in queries]
+    assert np.array_equal(far, np.where(found < 0, np.inf, ((points[found] - queries[:, None]) ** 2).sum(2)))
+    assert sum(m.size for m in measured) <= n * len(queries)
+
+
+def test_lists_without_a_new_neighbour_are_not_pruned_again(monkeypatch):
+    points = np.random.default_rng(1).normal(size=(20, 4)).astype(np.float32)
+    pruned, plain = [], neighbours.prune
+    monkeypatch.setattr(neighbours, "prune", lambda points, own, *rest: pruned.append(len(own)) or plain(points, own, *rest))
+    edges, _ = neighbours.build_graph(points, slack=100.0)
+    # Nothing is dropped in the second pass, where each of the 20 points gets all others as neighbours by itself.
+    assert (np.sort(edges, 1)[:, -19:] == [[j for j in range(20) if j != i] for i in range(20)]).all()
+    assert pruned[-1] == 20 and sum(pruned) <= 60
+
+
 @pytest.mark.parametrize("train", [quality.train, toxicity.train])
 def test_classifiers_learn_words(spark, train):
     rng = random.Random(2)
