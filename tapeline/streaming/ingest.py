trade_ingest_stream: keep only the trades that a batch stores, and read them fewer times

Symptom: After parsing, each micro-batch reads its flattened trades four times and joins them with the watchlist twice.
Evidence: The flattened trades of all symbols were kept, 93 MB for 558,136 records. They were read for the trades table, the rejects and twice for the metrics row: 20 stages, 120 tasks and 568 MB of task input in all, 10 scans of kept rows in the plans.
Fix: The watchlist is joined once, before trades are kept. Valid trades of other symbols, which no table holds, go at that point. The metrics row counts kept and rejected trades in one scan.
Effect: at 1 GB of input CPU 967 -> 874 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.47 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4669 -> 4119 s, shuffle 5.77 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 38.92 -> 26.75 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1036 -> 968 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.47 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -53,6 +53,13 @@ def unique_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
+def watched_or_rejected(checked: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The validated trades that an ingest stores: valid ones of watched symbols, and rejects of any symbol."""
+    watched = symbols.select("symbol", F.lit(True).alias("_watched"))  # each symbol once, so no trade repeats
+    marked = checked.join(watched, "symbol", "left")
+    return marked.where(F.col("_watched") | F.col("reject_reason").isNotNull()).select(*checked.columns)
+
+
 @dataclass
 class IngestBatchWriter:
     """Writes one micro-batch of unique records to the ingest tables."""
@@ -72,9 +79,9 @@ class IngestBatchWriter:
             ROUTE,
             F.when(F.col(ROUTE) == "trade", F.col(FRAME)).alias(FRAME),
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        checked = validate_trades(flatten_trades(routed)).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = watched_or_rejected(validate_trades(flatten_trades(routed)), self.symbols).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            trades = trade_rows(typed_trades(checked).join(self.symbols, "symbol", "left_semi"))
+            trades = trade_rows(typed_trades(checked))
             trades.write.mode("overwrite").parquet(batch_folder(self.table("trades"), batch_id))
             # Records arrive here once each (replays were dropped upstream), so
             # rejects and quarantine need no de-duplication of their own.
@@ -82,22 +89,27 @@ class IngestBatchWriter:
             rejects.write.mode("overwrite").parquet(batch_folder(self.table("rejects"), batch_id))
             quarantine = only_routes(routed, *QUARANTINE_ROUTES).select(*QUARANTINE_COLUMNS)
             quarantine.write.mode("overwrite").parquet(batch_folder(self.table("quarantine"), batch_id))
-            metrics = _batch_metrics(routed, checked, self.symbols, batch_id)
+            metrics = _batch_metrics(routed, checked, batch_id)
             metrics.write.mode("overwrite").parquet(batch_folder(self.table("metrics"), batch_id))
         finally:
             checked.unpersist()
             routed.unpersist()
 
 
-def _batch_metrics(routed: DataFrame, checked: DataFrame, symbols: DataFrame, batch_id: int) -> DataFrame:
-    """One row per batch; each part is a single-row aggregate, so the cross join is 1 x 1 x 1."""
+def _batch_metrics(routed: DataFrame, checked: DataFrame, batch_id: int) -> DataFrame:
+    """One row per batch, from its records and its ``watched_or_rejected`` trades.
+
+    Each part is a single-row aggregate, so the cross join is 1 x 1.
+    """
     per_route = routed.agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count_if(F.col(ROUTE) == route).alias(f"n_{route}") for route in ROUTES],
     )
-    kept = typed_trades(checked).join(symbols, "symbol", "left_semi").agg(F.count(F.lit(1)).alias("trades_kept"))
-    rejected = checked.agg(F.count_if(F.col("reject_reason").isNotNull()).alias("trades_rejected"))
-    return per_route.crossJoin(kept).crossJoin(rejected).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
+    per_trade = checked.agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("trades_kept"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("trades_rejected"),
+    )
+    return per_route.crossJoin(per_trade).select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
 
 
 def route_metrics_stream(
@@ -112,7 +124,8 @@ def route_metrics_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = parse_records(batch).select(*RECORD_ID, ROUTE, FRAME).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            metrics = _batch_metrics(routed, validate_trades(flatten_trades(routed)), symbols, batch_id)
+            checked = watched_or_rejected(validate_trades(flatten_trades(routed)), symbols)
+            metrics = _batch_metrics(routed, checked, batch_id)
             metrics.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
         finally:
             routed.unpersist()

@@ -86,6 +86,21 @@ def test_ingest_stream_equals_batch(spark, tmp_path, odd_dir, landing):
     assert metrics.agg(F.sum("trades_kept")).first()[0] == expected.count()
 
 
+def test_batch_metrics_read_the_trades_to_store_once(spark):
+    # Invented trades: repeated rows, null symbols, and valid and rejected trades in and outside the watchlist.
+    trades = [("A", None), ("A", None), ("B", None), (None, "missing_s"), (None, "missing_s"), ("A", "missing_p"), ("B", "missing_p")]
+    checked = spark.createDataFrame(trades, "symbol string, reject_reason string")
+    symbols = F.broadcast(spark.createDataFrame([("A",), ("C",)], "symbol string"))
+    stored = stream_ingest.watched_or_rejected(checked, symbols)
+    assert stored.columns == checked.columns
+    assert collections.Counter(map(tuple, stored.collect())) == collections.Counter(t for t in trades if t != ("B", None))
+    metrics = stream_ingest._batch_metrics(spark.createDataFrame([("trade",), (None,)], "route string"), stored, 7)
+    row = metrics.first()
+    assert (row.batch_id, row.n_rows, row.n_trade, row.trades_kept, row.trades_rejected) == (7, 2, 1, 2, 4)
+    plan = metrics._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 3  # records, trades and symbols, each once
+
+
 def test_dedupe_stream_emits_each_record_once(spark, tmp_path, odd_dir, landing):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _run_twice(landing, lambda: state.dedupe_records_stream(_stream(spark, landing), out, ck, NOW))
